@@ -59,13 +59,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables and default outputs below it, never into a
-    machine-local temporary folder.
+    machine-local temporary folder.  Without it the session's warehouse folder
+    is used.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for intermediate and default outputs"
-        )
+        # No checkpoint folder named: fall back to the session's warehouse, the
+        # other location a cluster configures as shared storage.
+        folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
