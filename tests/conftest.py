@@ -48,3 +48,8 @@ def odd_folder():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="pvcube-run-")
+
+
+@pytest.fixture(scope="session")
+def data_root_folder():
+    return os.path.join(data_root(), "sf0.01")
