@@ -1,9 +1,11 @@
 """Choosing one delivery per forecast field and turning landed rows into cells.
 
-A *field* is one (provider, init_time, step_minutes, channel).  A field may be
-delivered several times (re-deliveries land under a new ``file_id``), and a
-delivery may have been decoded twice (identical rows).  Most jobs want each
-field exactly once, from its earliest-landed delivery.
+A *field* is one (provider, init_time, step_minutes, channel).  It arrives as
+one file per tile (a spatial block of the grid, named in the landed path).  A
+tile of a field may be delivered several times (re-deliveries land under a new
+``file_id``), and a delivery may have been decoded twice (identical rows).
+Most jobs want each field exactly once, every tile from its earliest-landed
+delivery.
 
 Plan shape: the delivery choice is computed from the distinct
 (file_id, field) pairs of ``grid_fields`` - a map-side aggregated scan of five
@@ -35,19 +37,25 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(v, F.lit(None).cast("double"))
 
 
+def landed_tile(path: Column | str) -> Column:
+    """The tile number of a landed path (``.../tile-NN/...``); NULL when the path names none."""
+    p = F.col(path) if isinstance(path, str) else path
+    return F.nullif(F.regexp_extract(p, r"/tile-(\d+)/", 1), F.lit("")).cast("int")
+
+
 def first_deliveries(grid: DataFrame, landed: DataFrame, field: list[str] | None = None) -> DataFrame:
-    """One row (``file_id``) per field: its earliest-landed delivery, ties to the smaller id.
+    """One row (``file_id``) per field and tile: its earliest-landed delivery, ties to the smaller id.
 
     Only deliveries with rows in ``grid`` compete.  A delivery unknown to
     ``landed`` ranks after every landed one.
     """
     field = field or FIELD
     files = grid.select("file_id", *field).distinct()
-    arrivals = landed.select("file_id", "landed_at")
+    arrivals = landed.select("file_id", "landed_at", landed_tile("path").alias("tile"))
     ranked = files.join(arrivals, "file_id", "left").withColumn(
         "rank_key", F.struct(F.coalesce("landed_at", _far_future()).alias("t"), F.col("file_id").alias("id"))
     )
-    return ranked.groupBy(*field).agg(F.min("rank_key").alias("first")).select(F.col("first.id").alias("file_id"))
+    return ranked.groupBy(*field, "tile").agg(F.min("rank_key").alias("first")).select(F.col("first.id").alias("file_id"))
 
 
 def forecast_cells(
@@ -55,14 +63,23 @@ def forecast_cells(
     landed: DataFrame,
     nan_as_null: bool = True,
     keep_raw: bool = False,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """Cells of ``grid`` from each field's earliest-landed delivery, copies removed.
 
     Columns: file_id, provider, init_time, step_minutes, channel, latitude,
     longitude, value (double; NaN as NULL unless ``nan_as_null`` is false).
     ``keep_raw`` adds ``raw_value`` (the stored float, NaN kept).
+
+    ``points`` (provider, latitude, longitude), when given, keeps only cells at
+    those grid points.  It must be small (bounded by a registry, such as the
+    pixels around supply points): it is broadcast into a semi join that runs
+    before the copy-removing shuffle, while deliveries are still chosen over
+    every file of ``grid``.
     """
     chosen = first_deliveries(grid, landed)
+    if points is not None:
+        grid = grid.join(F.broadcast(points.distinct()), ["provider", "latitude", "longitude"], "left_semi")
     cells = grid.dropDuplicates(["file_id", "latitude", "longitude"]).join(chosen, "file_id", "left_semi")
     cols = [F.col("file_id"), *[F.col(c) for c in FIELD], F.col("latitude"), F.col("longitude")]
     value = nan_to_null("value") if nan_as_null else F.col("value").cast("double")

@@ -3,7 +3,8 @@ WITH files AS (
     SELECT DISTINCT file_id, provider, init_time, step_minutes, channel FROM grid_fields
 ), ranked AS (
     SELECT f.file_id,
-           row_number() OVER (PARTITION BY f.provider, f.init_time, f.step_minutes, f.channel
+           row_number() OVER (PARTITION BY f.provider, f.init_time, f.step_minutes, f.channel,
+                                           regexp_extract(l.path, '/tile-([0-9]+)/', 1)
                               ORDER BY l.landed_at NULLS LAST, f.file_id) AS rn
     FROM files f LEFT JOIN landed_files l USING (file_id)
 ), raw_cells AS (
