@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pvcube.functions.fields import field_metadata, matching_fields
 from pvcube.functions.times import as_timestamp_ntz, is_date_only
 from pvcube.operators.cells import nan_to_null
 
@@ -239,3 +240,57 @@ def global_horizontal_irradiance(cells: DataFrame, direct: str = "ASWDIR_S", dif
         F.max(F.when(F.col("channel") == diffuse, F.col("value"))).alias("_dif"),
     )
     return parts.select(*keys, (F.col("_dir") + F.col("_dif")).alias("ghi"))
+
+
+def select_fields(grid: DataFrame, level_type: str | None = None, step_type: str | None = None,
+                  name_contains: str | None = None) -> DataFrame:
+    """Rows of the fields whose level type, step type and name meet every given condition.
+
+    The conditions are resolved against the fixed field-metadata table into a
+    list of (provider, channel) pairs, so the filter is a plain ``IN`` on the
+    scanned columns and reaches the Parquet reader.  Adds ``level_type``,
+    ``level`` and ``step_type``.
+    """
+    pairs = matching_fields(level_type, step_type, name_contains)
+    if not pairs:
+        keep = F.lit(False)
+    else:
+        keep = F.lit(False)
+        for provider in sorted({p for p, _ in pairs}):
+            chans = sorted(c for p, c in pairs if p == provider)
+            keep = keep | ((F.col("provider") == provider) & F.col("channel").isin(*chans))
+    meta = field_metadata()[F.concat_ws("/", "provider", "channel")]
+    return grid.where(keep).select(
+        "*", meta["level_type"].alias("level_type"), meta["level"].alias("level"), meta["step_type"].alias("step_type")
+    )
+
+
+def restructure(frame: DataFrame) -> DataFrame:
+    """Give a decoded forecast table the standard axes.
+
+    Source time coordinates get standard names (``forecast_reference_time``
+    or ``init_time`` becomes ``initialization_time``; ``forecast_period`` or
+    ``step_minutes`` becomes ``step``); lead time becomes an axis of interval
+    type with ``valid_time`` derived from it; a ``height`` coordinate and every
+    bounds column (named ``bnds`` or ending ``_bnds``) are dropped.
+    """
+    cols = frame.columns
+    renames = {}
+    for source in ("forecast_reference_time", "init_time"):
+        if source in cols and "initialization_time" not in cols:
+            renames[source] = "initialization_time"
+            break
+    out = frame.withColumnsRenamed(renames)
+    if "step" not in cols:
+        if "forecast_period" in cols:
+            step = F.col("forecast_period")
+            step = step if dict(frame.dtypes)["forecast_period"].startswith("interval") else F.make_dt_interval(
+                F.lit(0), F.lit(0), step.cast("int"))
+            out = out.withColumn("step", step).drop("forecast_period")
+        elif "step_minutes" in cols:
+            out = out.withColumn("step", F.make_dt_interval(F.lit(0), F.lit(0), F.col("step_minutes").cast("int"))).drop("step_minutes")
+    drop = [c for c in out.columns if c == "height" or c == "bnds" or c.endswith("_bnds")]
+    out = out.drop(*drop)
+    if "initialization_time" in out.columns and "step" in out.columns and "valid_time" not in out.columns:
+        out = out.withColumn("valid_time", F.col("initialization_time") + F.col("step"))
+    return out

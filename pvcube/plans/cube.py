@@ -206,3 +206,22 @@ def approx_channel_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def valid_time_column() -> "F.Column":
     return add_minutes("init_time", "step_minutes").alias("valid_time")
+
+
+def select_fields(spark: SparkSession, folder: str, level_type: str | None = "surface", step_type: str | None = "avg",
+                  name_contains: str | None = None) -> DataFrame:
+    """Decoded rows of the fields on a level type, of a step type and/or with a name substring.
+
+    The defaults keep the surface fields averaged over the lead interval (the
+    radiation, precipitation-rate and albedo fields); ``None`` lifts a condition.
+    """
+    return ops.select_fields(read_table(spark, folder, "grid_fields"), level_type, step_type, name_contains).select(
+        *ops.GRID_COLUMNS, "level_type", "level", "step_type"
+    )
+
+
+def restructure_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells with standard axes: initialization_time, step (an interval), valid_time, latitude, longitude."""
+    return ops.restructure(_cells(spark, folder)).select(
+        "provider", "initialization_time", "step", "valid_time", "channel", "latitude", "longitude", "value", "file_id"
+    )
