@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pvcube.operators.joins import MAX_BROADCAST_ROWS, broadcast_bounded
+
 FIELD = ["provider", "init_time", "step_minutes", "channel"]
 CELL = FIELD + ["latitude", "longitude"]
 
@@ -64,6 +66,7 @@ def forecast_cells(
     nan_as_null: bool = True,
     keep_raw: bool = False,
     points: DataFrame | None = None,
+    points_bound: int | None = None,
 ) -> DataFrame:
     """Cells of ``grid`` from each field's earliest-landed delivery, copies removed.
 
@@ -72,14 +75,15 @@ def forecast_cells(
     ``keep_raw`` adds ``raw_value`` (the stored float, NaN kept).
 
     ``points`` (provider, latitude, longitude), when given, keeps only cells at
-    those grid points.  It must be small (bounded by a registry, such as the
-    pixels around supply points): it is broadcast into a semi join that runs
-    before the copy-removing shuffle, while deliveries are still chosen over
-    every file of ``grid``.
+    those grid points, with a semi join that runs before the copy-removing
+    shuffle; deliveries are still chosen over every file of ``grid``.
+    ``points_bound`` is an upper bound of its rows (such as supply points
+    times patch pixels); under the broadcast limit the points are broadcast.
     """
     chosen = first_deliveries(grid, landed)
     if points is not None:
-        grid = grid.join(F.broadcast(points.distinct()), ["provider", "latitude", "longitude"], "left_semi")
+        small = broadcast_bounded(points.distinct(), points_bound if points_bound is not None else MAX_BROADCAST_ROWS + 1)
+        grid = grid.join(small, ["provider", "latitude", "longitude"], "left_semi")
     cells = grid.dropDuplicates(["file_id", "latitude", "longitude"]).join(chosen, "file_id", "left_semi")
     cols = [F.col("file_id"), *[F.col(c) for c in FIELD], F.col("latitude"), F.col("longitude")]
     value = nan_to_null("value") if nan_as_null else F.col("value").cast("double")

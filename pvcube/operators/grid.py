@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pvcube.functions.fields import field_metadata, matching_fields
 from pvcube.functions.times import as_timestamp_ntz, is_date_only
 from pvcube.operators.cells import nan_to_null
+from pvcube.operators.joins import broadcast_bounded
 
 GRID_COLUMNS = ["file_id", "provider", "init_time", "step_minutes", "latitude", "longitude", "channel", "value"]
 CELL_OUT = ["provider", "init_time", "step_minutes", "channel", "latitude", "longitude", "value"]
@@ -137,7 +138,7 @@ def normalise(cells: DataFrame, stats: DataFrame) -> DataFrame:
         .dropDuplicates(["provider", "channel"])
         .select("provider", "channel", "mean", "std")
     )
-    joined = cells.join(F.broadcast(consts), ["provider", "channel"], "inner")
+    joined = cells.join(broadcast_bounded(consts, stats.count()), ["provider", "channel"], "inner")
     value = F.try_divide(F.col("value") - F.col("mean"), F.col("std"))
     return joined.select(*CELL_OUT[:-1], value.alias("value"))
 

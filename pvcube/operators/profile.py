@@ -105,13 +105,9 @@ def coverage_report(grid: DataFrame, runs_expected: int = 4) -> DataFrame:
     per_day = runs.groupBy("provider", F.to_date("init_time").alias("day")).agg(
         F.count(F.lit(1)).alias("runs_loaded")
     )
-    everything = Window.partitionBy()
-    spans = per_day.select(
-        "provider",
-        F.min("day").over(everything).alias("d0"),
-        F.max("day").over(everything).alias("d1"),
-    ).distinct()
-    calendar = spans.select("provider", F.explode(F.sequence("d0", "d1")).alias("day"))
+    d0, d1 = per_day.agg(F.min("day"), F.max("day")).first()
+    providers = per_day.select("provider").distinct()
+    calendar = providers.select("provider", F.explode(F.sequence(F.lit(d0), F.lit(d1))).alias("day"))
     report = calendar.join(per_day, ["provider", "day"], "left").select(
         "provider", "day", F.lit(runs_expected).alias("runs_expected"),
         F.coalesce("runs_loaded", F.lit(0)).cast("long").alias("runs_loaded"),
