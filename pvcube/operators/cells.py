@@ -10,12 +10,14 @@ delivery.
 Plan shape: the delivery choice is computed from the distinct
 (file_id, field) pairs of ``grid_fields`` - a map-side aggregated scan of five
 columns that yields one row per file - and applied to the cells with a left
-semi join on ``file_id``.  Copies are removed first, on
-(file_id, latitude, longitude): that is the one full shuffle of the cells, on
-a key with no hot values.  The chosen-file table is one row per field, so
-adaptive execution broadcasts it into the semi join when its measured size is
-under the broadcast threshold (no second shuffle of the cells) and falls back
-to a shuffled, skew-split semi join otherwise.
+semi join on ``file_id`` before anything else, so re-delivered rows never
+reach a shuffle.  Copies are then removed by a hash aggregate on
+(file_id, field, latitude, longitude) that carries only the float value.  The
+chosen-file table is one row per file, so adaptive execution broadcasts it
+into the semi join when its measured size is under the broadcast threshold;
+otherwise the semi join shuffles on ``file_id`` and the aggregate reuses that
+partitioning.  Either way the cells are shuffled once, on a key with no hot
+values (a file is one tile of one field).
 """
 
 from __future__ import annotations
@@ -84,7 +86,10 @@ def forecast_cells(
     if points is not None:
         small = broadcast_bounded(points.distinct(), points_bound if points_bound is not None else MAX_BROADCAST_ROWS + 1)
         grid = grid.join(small, ["provider", "latitude", "longitude"], "left_semi")
-    cells = grid.dropDuplicates(["file_id", "latitude", "longitude"]).join(chosen, "file_id", "left_semi")
+    # Copies agree in every column, so only the float value is aggregated; the
+    # string columns are grouping keys, which keeps the aggregate hash-based.
+    chosen_rows = grid.select("file_id", *FIELD, "latitude", "longitude", "value").join(chosen, "file_id", "left_semi")
+    cells = chosen_rows.groupBy("file_id", *FIELD, "latitude", "longitude").agg(F.first("value").alias("value"))
     cols = [F.col("file_id"), *[F.col(c) for c in FIELD], F.col("latitude"), F.col("longitude")]
     value = nan_to_null("value") if nan_as_null else F.col("value").cast("double")
     cols.append(value.alias("value"))
