@@ -62,6 +62,20 @@ def first_deliveries(grid: DataFrame, landed: DataFrame, field: list[str] | None
     return ranked.groupBy(*field, "tile").agg(F.min("rank_key").alias("first")).select(F.col("first.id").alias("file_id"))
 
 
+def rows_of_files(grid: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of ``grid`` whose ``file_id`` is in ``files``, copies removed (the stored value kept).
+
+    The semi join runs first, so rows of other deliveries never reach a
+    shuffle.  Copies agree in every column, so only the float value is
+    aggregated; the string columns are grouping keys, which keeps the
+    aggregate hash-based, and it reuses the join's ``file_id`` partitioning.
+    """
+    picked = grid.select("file_id", *FIELD, "latitude", "longitude", "value").join(
+        files.select("file_id"), "file_id", "left_semi"
+    )
+    return picked.groupBy("file_id", *FIELD, "latitude", "longitude").agg(F.first("value").alias("value"))
+
+
 def forecast_cells(
     grid: DataFrame,
     landed: DataFrame,
@@ -86,10 +100,7 @@ def forecast_cells(
     if points is not None:
         small = broadcast_bounded(points.distinct(), points_bound if points_bound is not None else MAX_BROADCAST_ROWS + 1)
         grid = grid.join(small, ["provider", "latitude", "longitude"], "left_semi")
-    # Copies agree in every column, so only the float value is aggregated; the
-    # string columns are grouping keys, which keeps the aggregate hash-based.
-    chosen_rows = grid.select("file_id", *FIELD, "latitude", "longitude", "value").join(chosen, "file_id", "left_semi")
-    cells = chosen_rows.groupBy("file_id", *FIELD, "latitude", "longitude").agg(F.first("value").alias("value"))
+    cells = rows_of_files(grid, chosen)
     cols = [F.col("file_id"), *[F.col(c) for c in FIELD], F.col("latitude"), F.col("longitude")]
     value = nan_to_null("value") if nan_as_null else F.col("value").cast("double")
     cols.append(value.alias("value"))
