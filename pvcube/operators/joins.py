@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pvcube.session import scratch_folder
+
 # Largest row bound of a side that is broadcast (a few tens of MB of narrow rows).
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -30,6 +32,10 @@ def number_rows(frame: DataFrame, order: list[str], by: list[str] | tuple[str, .
     partition and group.  ``order`` should be unique within a group.
     """
     by = list(by)
+    sc = frame.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        # A session without a checkpoint folder checkpoints below its shared folder.
+        sc.setCheckpointDir(scratch_folder(frame.sparkSession, "checkpoints"))
     ranged = frame.repartitionByRange(*by, *order).checkpoint(eager=True)
     tagged = ranged.withColumn("_part", F.spark_partition_id())
     counts = tagged.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_n"))
