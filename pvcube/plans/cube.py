@@ -225,3 +225,16 @@ def restructure_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return ops.restructure(_cells(spark, folder)).select(
         "provider", "initialization_time", "step", "valid_time", "channel", "latitude", "longitude", "value", "file_id"
     )
+
+
+def stack_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """The global-model cube with its channels turned back into a ``channel`` axis.
+
+    Rows come in the axis order run, lead time, channel, latitude, longitude;
+    a channel missing at a cell gives a NULL value.
+    """
+    wide = wide_global_cube(spark, folder)
+    keys = ["init_time", "step_minutes", "latitude", "longitude"]
+    return ops.stack_channels(wide, keys, GFS_CHANNELS).select(
+        "init_time", "step_minutes", "channel", "latitude", "longitude", "value"
+    )

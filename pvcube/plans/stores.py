@@ -42,3 +42,11 @@ def read_archives(spark: SparkSession, archives: list[str], with_groups: bool =
         "archive", "grp", "initialization_time", "step", "valid_time", "channel", "latitude", "longitude", "value"
     )
     return (merged, groups) if with_groups else merged
+
+
+def read_cube(spark: SparkSession, store_path: str) -> DataFrame:
+    """Cells of one store folder with standard axes; fails when it does not open."""
+    cells, _ = read_cube_archives(spark, [store_path])
+    return restructure(cells).select(
+        "initialization_time", "step", "valid_time", "channel", "latitude", "longitude", "value"
+    )

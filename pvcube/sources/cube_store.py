@@ -4,14 +4,15 @@ A store holds one 4-D float32 array per channel over the axes (init_time,
 step, latitude, longitude), one coordinate array per axis and consolidated
 metadata (``.zmetadata``), so array tools open it with a single read.
 
-Writing: each cell gets its axis indices from broadcast axis tables (their
-size is bounded by the grid and the number of runs, and is checked), cells
+Writing: each cell gets its axis indices from axis tables (one row per grid
+line, lead time or run; broadcast when under the row limit), cells
 are grouped by (channel, chunk) and every group - at most one chunk shape of
 values - is compressed and written by one task.  The driver writes only the
 metadata and the coordinate axes, after the chunks.  A re-run task rewrites
 the same chunk file, so lost executors are harmless.
 
-Reading: archives are zip files holding one or more stores (groups).  One
+Reading: archives are zip files holding one or more stores (groups), or
+store folders (one group at the folder's root).  One
 task per archive lists its groups and their chunks, opening each group's
 metadata and coordinates; a group that fails to open is reported and
 skipped.  The chunk list is saved below the shared checkpoint folder, then
@@ -32,6 +33,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvcube.operators.joins import broadcast_bounded
 from pvcube.session import scratch_folder
 
 # Axis columns of a cube and the names they carry in the store.
@@ -115,7 +117,7 @@ def write_cube(cells: DataFrame, path: str, chunks: dict[str, int] | None = None
     keyed = cells.select("channel", *AXES, "value")
     for axis in AXES:
         table = spark.createDataFrame(list(zip(values[axis], range(sizes[axis]))), f"{axis} {dict(cells.dtypes)[axis]}, _i_{axis} int")
-        keyed = keyed.join(F.broadcast(table), axis, "inner")
+        keyed = keyed.join(broadcast_bounded(table, sizes[axis]), axis, "inner")
     chunk_cols = []
     flat = F.lit(0).cast("long")
     for axis in AXES:
@@ -170,7 +172,42 @@ def _decompress(data: bytes, compressor: dict | None) -> bytes:
     raise ValueError(f"unsupported compressor {compressor.get('id')!r}")
 
 
-def _group_metadata(zf: zipfile.ZipFile, grp: str) -> dict:
+class _FolderStore:
+    """A store folder read like a zip archive: member names relative to the folder."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        if not os.path.isdir(self.root):
+            raise FileNotFoundError(root)
+
+    def namelist(self) -> list[str]:
+        out = []
+        for folder, _, files in os.walk(self.root):
+            rel = os.path.relpath(folder, self.root)
+            out.extend(f if rel == "." else f"{rel}/{f}" for f in files)
+        return out
+
+    def read(self, name: str) -> bytes:
+        with open(os.path.join(self.root, name), "rb") as fh:
+            return fh.read()
+
+    def close(self) -> None:
+        pass
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
+
+
+def _open(location: str):
+    """A zip archive of stores, or a store folder."""
+    path = _local(location)
+    return _FolderStore(path) if os.path.isdir(path) else zipfile.ZipFile(path)
+
+
+def _group_metadata(zf, grp: str) -> dict:
     names = set(zf.namelist())
     if f"{grp}.zmetadata" in names:
         return json.loads(zf.read(f"{grp}.zmetadata"))["metadata"]
@@ -181,7 +218,7 @@ def _group_metadata(zf: zipfile.ZipFile, grp: str) -> dict:
     return meta
 
 
-def _read_array(zf: zipfile.ZipFile, grp: str, name: str, meta: dict) -> np.ndarray:
+def _read_array(zf, grp: str, name: str, meta: dict) -> np.ndarray:
     za = meta[f"{name}/.zarray"]
     if za.get("filters"):
         raise ValueError(f"array {name} uses filters")
@@ -194,7 +231,7 @@ def _read_array(zf: zipfile.ZipFile, grp: str, name: str, meta: dict) -> np.ndar
     return np.frombuffer(raw, dtype=za["dtype"])[:n]
 
 
-def _coordinates(zf: zipfile.ZipFile, grp: str, meta: dict) -> dict[str, np.ndarray]:
+def _coordinates(zf, grp: str, meta: dict) -> dict[str, np.ndarray]:
     out = {}
     for axis in AXES:
         name = AXIS_NAMES[axis]
@@ -227,7 +264,7 @@ def _list_archive(pdfs):
         rows = []
         for archive in pdf["archive"]:
             try:
-                zf = zipfile.ZipFile(_local(archive))
+                zf = _open(archive)
             except Exception as exc:
                 rows.append((archive, None, None, None, "broken", f"archive: {exc}"))
                 continue
@@ -263,7 +300,7 @@ def _decode_chunks(pdfs):
         for pdf in pdfs:
             for archive, grp, array, key in zip(pdf["archive"], pdf["grp"], pdf["array"], pdf["chunk_key"]):
                 if (archive, grp) not in opened:
-                    zf = zipfile.ZipFile(_local(archive))
+                    zf = _open(archive)
                     meta = _group_metadata(zf, grp)
                     opened[(archive, grp)] = (zf, meta, _coordinates(zf, grp, meta))
                 zf, meta, coords = opened[(archive, grp)]
@@ -288,7 +325,8 @@ def _decode_chunks(pdfs):
 
 
 def read_cube_archives(spark: SparkSession, archives: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Long cells of every group of the zip ``archives``, and the listing of opened and broken groups.
+    """Long cells of every group of the ``archives`` (zip files or store folders), and the listing of
+    opened and broken groups.
 
     Fails when no group opens.  Missing cells (fill values) come back as NULL.
     """

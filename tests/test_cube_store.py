@@ -76,3 +76,20 @@ def test_export_odd_rows(spark, odd_folder, scratch_dir):
     assert report.count() > 0
     with pytest.raises(FileExistsError):
         export_cube(spark, odd_folder, "gfs", os.path.join(scratch_dir, "odd.zarr"))
+
+
+def test_read_store_folder(spark, small_folder, scratch_dir):
+    from pvcube.plans.stores import read_cube
+
+    store = os.path.join(scratch_dir, "folder.zarr")
+    export_cube(spark, small_folder, "icon_eu", store, chunks={"step_minutes": 2})
+    cells = read_cube(spark, store)
+    got = cells.where(F.col("value").isNotNull()).groupBy("channel").agg(F.sum("value").alias("s"), F.count("value").alias("n"))
+    want = override_deliveries(spark, small_folder).where((F.col("provider") == "icon_eu") & F.col("value").isNotNull()).groupBy(
+        "channel").agg(F.sum(F.col("value").cast("float").cast("double")).alias("s"), F.count("value").alias("n"))
+    g = got.toPandas().set_index("channel").sort_index()
+    w = want.toPandas().set_index("channel").sort_index()
+    assert list(g.index) == list(w.index) and (g.n == w.n).all()
+    assert np.allclose(g.s, w.s, rtol=1e-9)
+    with pytest.raises(ValueError, match="no group"):
+        read_cube(spark, os.path.join(scratch_dir, "missing.zarr"))

@@ -38,3 +38,19 @@ def test_restructure_renames_and_drops(spark):
     row = out.first()
     assert row.step == dt.timedelta(minutes=180)
     assert row.valid_time == dt.datetime(2024, 1, 1, 9)
+
+
+def test_stack_channels_inverts_the_pivot(spark, small_folder):
+    from pyspark.sql import functions as F
+
+    from pvcube.plans.cube import override_deliveries, stack_channels
+    from pvcube.settings import GFS_CHANNELS
+
+    stacked = stack_channels(spark, small_folder)
+    cells = override_deliveries(spark, small_folder).where(F.col("provider") == "gfs")
+    keys = ["init_time", "step_minutes", "latitude", "longitude"]
+    assert stacked.count() == cells.select(*keys).distinct().count() * len(GFS_CHANNELS)
+    cols = ["init_time", "step_minutes", "channel", "latitude", "longitude", "value"]
+    present = stacked.where(F.col("value").isNotNull()).select(*cols)
+    want = cells.where(F.col("value").isNotNull()).select(*cols)
+    assert present.exceptAll(want).count() == 0 and want.exceptAll(present).count() == 0
