@@ -40,7 +40,7 @@ from pvcube.session import scratch_folder
 AXES = ("init_time", "step_minutes", "latitude", "longitude")
 AXIS_NAMES = {"init_time": "init_time", "step_minutes": "step", "latitude": "latitude", "longitude": "longitude"}
 DEFAULT_CHUNKS = {"init_time": 1, "step_minutes": -1, "latitude": 128, "longitude": 128}
-# Largest axis accepted: axis tables are collected and broadcast.
+# Largest axis accepted: axis values are collected to write the coordinate arrays.
 MAX_AXIS_LENGTH = 5_000_000
 TIME_UNITS = "minutes since 1970-01-01 00:00:00"
 _EPOCH = pd.Timestamp("1970-01-01")
