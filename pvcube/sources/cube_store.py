@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import uuid
 import zipfile
 import zlib
@@ -30,12 +31,17 @@ import zlib
 import numpy as np
 import pandas as pd
 import zstandard
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvcube.operators.joins import broadcast_bounded
 from pvcube.session import scratch_folder
 
+# The chunk tasks run this module's functions on executors, which need not
+# have this package installed: ship the module with the tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Axis columns of a cube and the names they carry in the store.
 AXES = ("init_time", "step_minutes", "latitude", "longitude")
 AXIS_NAMES = {"init_time": "init_time", "step_minutes": "step", "latitude": "latitude", "longitude": "longitude"}
