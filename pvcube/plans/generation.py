@@ -82,9 +82,12 @@ def build_regional_generation(spark: SparkSession, folder: str, output_path: str
 
     Nothing is written when no supply point has readings; the result is then empty.
     """
-    clean = gen.latest_revision(_readings(spark, folder))
-    dense = gen.densify(clean, read_table(spark, folder, "gsp_locations"))
-    if dense.isEmpty():
+    readings = _readings(spark, folder)
+    registry = read_table(spark, folder, "gsp_locations")
+    dense = gen.densify(gen.latest_revision(readings), registry)
+    # The dense table is empty exactly when no registered id has a reading;
+    # the raw rows answer that without computing the table twice.
+    if readings.select("gsp_id").join(registry.select("gsp_id"), "gsp_id", "left_semi").isEmpty():
         return dense
     path = output_path or scratch_folder(spark, "regional-generation")
     dense.repartition("gsp_id").sortWithinPartitions("gsp_id", "datetime_gmt").write.mode("overwrite").parquet(path)
