@@ -26,11 +26,13 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop short, repetitive and depleted documents, and remove lines that a host repeats from the others."""
-    judged = quality_rules(docs).where("kept")
+    judged = quality_rules(docs)
     changed = F.col("removed_chars") > 0
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return judged.select(*[
+    cleaned = judged.select(F.col("kept").alias("_kept"), *[
         (F.when(changed, new[c]).otherwise(F.col("document")[c]) if c in new else F.col("document")[c]).alias(c) for c in docs.columns])
+    # Saved first: a filter on the verdict would otherwise repeat the whole calculation inside its condition.
+    return saved(cleaned, "judged").where("_kept").drop("_kept")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
