@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pvcube.llm.exact_dedup import exact_duplicates
+from pvcube.llm.line_dedup import drop_repeated_lines
 from pvcube.llm.mixing import mix_sources
-from pvcube.llm.packing import pack_documents
+from pvcube.llm.packing import default_vocabulary, pack_documents
 from pvcube.llm.quality import quality_rules
 from pvcube.llm.simhash import near_duplicates
 from pvcube.llm.tables import documents
+from pvcube.llm.token_files import read_token_files, write_token_files
+from pvcube.session import scratch_folder
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document, those dropped as repeats, and the digest of the rest."""
+    return drop_repeated_lines(documents(spark, folder)).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def mix_by_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +44,9 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The sequence and offset of each piece of each document."""
     return pack_documents(documents(spark, folder), with_ids=False)
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and read every document back from them."""
+    target = scratch_folder(spark, "token-ids")
+    return read_token_files(*write_token_files(documents(spark, folder), target, default_vocabulary("word_bpe_49k.json")))
