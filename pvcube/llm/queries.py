@@ -13,7 +13,9 @@ from pvcube.llm.quality import quality_rules
 from pvcube.llm.simhash import near_duplicates
 from pvcube.llm.tables import documents
 from pvcube.llm.token_files import read_token_files, write_token_files
+from pvcube.llm.toxicity import score_toxicity, train
 from pvcube.session import scratch_folder
+from pvcube.sources.tables import read_table
 
 
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +23,20 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return drop_repeated_lines(documents(spark, folder)).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def _held_out(folds: int) -> F.Column:
+    """Whether a document is kept from training, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the labelled ones never trains the model."""
+    docs = documents(spark, folder)
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    model, thresholds = train(docs.join(labels, "doc_id").where(~_held_out(5)))
+    scored = score_toxicity(docs, model, thresholds)
+    return scored.select("doc_id", _held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")
+
+
 def mix_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take of each document so that sources come to their target shares."""
     return mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
