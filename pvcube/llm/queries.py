@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvcube.llm.exact_dedup import exact_duplicates
+from pvcube.llm.language_model import score_texts
 from pvcube.llm.line_dedup import drop_repeated_lines
 from pvcube.llm.mixing import mix_sources
 from pvcube.llm.packing import default_vocabulary, pack_documents
+from pvcube.llm.passage_dedup import drop_repeated_passages
 from pvcube.llm.quality import quality_rules
 from pvcube.llm.simhash import near_duplicates
 from pvcube.llm.tables import documents
@@ -37,6 +39,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of each document; a tenth of the documents is never learned from."""
+    docs = documents(spark, folder)
+    scored = score_texts(docs, docs.where(~_held_out(10)), default_vocabulary())
+    return scored.select("doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def mix_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take of each document so that sources come to their target shares."""
     return mix_sources(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
@@ -66,3 +75,9 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and read every document back from them."""
     target = scratch_folder(spark, "token-ids")
     return read_token_files(*write_token_files(documents(spark, folder), target, default_vocabulary("word_bpe_49k.json")))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and spans of each document that repeat elsewhere, and the digest of the rest."""
+    found = drop_repeated_passages(documents(spark, folder))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
