@@ -18,14 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pvcube.llm.packing import END_ID
 from pvcube.llm.subwords import encoder
-from pvcube.llm.tables import doc_id_of, doc_key, map_partitions, saved, text_bytes
+from pvcube.llm.tables import doc_id_of, doc_key, map_partitions, saved, slices, text_bytes
 
-WINDOW, OVERLAP = 32, 8
+WINDOW, OVERLAP = 32, 4
 SIZE, GROUPS = 16, 64
 #: Windows scored in one product, and distinct words counted before they are handed on.
 BATCH, MOST_WORDS = 1024, 300_000
@@ -144,7 +144,18 @@ def _ids(vocabulary: str, words: list[bytes]) -> np.ndarray:
     return np.append(np.frombuffer(encoder(vocabulary).ids(b" ".join(words).decode()), "<u4"), np.uint32(END_ID))
 
 
-def _count(vocabulary: str):
+def _encode(vocabulary: str):
+    kinds = {"doc_id": pa.int64(), "learned": pa.bool_(), "text": pa.string(), "ids": pa.binary()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids = [_ids(vocabulary, t.lower().split()).astype("<u4").tobytes() for t in text_bytes(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], names=list(kinds))
+
+    return run
+
+
+def _count(size: int):
     """Word counts (word, null, n) and subword counts (null, token, n) of a partition."""
     kinds = {"word": pa.binary(), "token": pa.int32(), "n": pa.int64()}
 
@@ -152,18 +163,16 @@ def _count(vocabulary: str):
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip((words, tokens, counts), kinds.values())], names=list(kinds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, tokens = Counter(), np.zeros(encoder(vocabulary).size, np.int64)
-        for batch in batches:
-            texts = [t.lower().split() for t in text_bytes(batch.column(0))]
-            for text in texts:
-                words.update(text)
+        words, tokens = Counter(), np.zeros(size, np.int64)
+        for batch in slices(batches):
+            for text in text_bytes(batch.column(0)):
+                words.update(text.lower().split())
                 if len(words) > MOST_WORDS:
                     yield rows(list(words), [None] * len(words), list(words.values()))
                     words.clear()
             # The end of a text is counted as the empty word.
-            words[b""] += len(texts)
-            if texts:
-                tokens += np.bincount(np.concatenate([_ids(vocabulary, t) for t in texts]), minlength=len(tokens))
+            words[b""] += batch.num_rows
+            tokens += np.bincount(np.frombuffer(b"".join(batch.column(1).to_pylist()), "<u4"), minlength=size)
         yield rows(list(words), [None] * len(words), list(words.values()))
         used = np.flatnonzero(tokens)
         yield rows([None] * len(used), used.tolist(), tokens[used].tolist())
@@ -171,12 +180,12 @@ def _count(vocabulary: str):
     return run
 
 
-def _training_windows(vocabulary: str, each: int):
+def _training_windows(each: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text in text_bytes(batch.column(0)):
-                ids = np.append(np.uint32(END_ID), _ids(vocabulary, text.lower().split())).astype("<u4")
+            for text in batch.column(0).to_pylist():
+                ids = np.append(np.uint32(END_ID), np.frombuffer(text, "<u4")).astype("<u4")
                 # Windows spread evenly over the whole text.
                 starts = np.unique(np.linspace(0, max(0, len(ids) - WINDOW - 1), each).astype(int))
                 rows += [ids[s : s + WINDOW + 1].tobytes() for s in starts if len(ids) > WINDOW]
@@ -185,33 +194,33 @@ def _training_windows(vocabulary: str, each: int):
     return run
 
 
-def _score(vocabulary: str, model: AttentionModel, known: dict[bytes, int]):
+def _score(model: AttentionModel, known: dict[bytes, int]):
     """Scores of each text, and its words without a place in ``known`` for a later join."""
     logs = {word: np.log10(n + FLOOR) for word, n in known.items()}
     rare = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
     kinds = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64(), "rare": rare}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that encoded texts before needs its remembered words no more.
+        encoder.cache_clear()
         scorer = AttentionScorer(model)
-        for batch in batches:
-            texts = [t.lower().split() for t in text_bytes(batch.column(1))]
-            rows = {"doc_id": batch.column(0), "n_tokens": [], "n_known": [], "base": [], "score": [], "rare": []}
-            for text in texts:
-                words = [*text, b""]
+        for batch in slices(batches):
+            rows = {"doc_id": batch.column(0), "n_tokens": [], "n_known": [], "base": [], "rare": []}
+            for text in text_bytes(batch.column(1)):
+                words = [*text.lower().split(), b""]
                 found = [logs[w] for w in words if w in logs]
                 rows["n_tokens"].append(len(words))
                 rows["n_known"].append(len(found))
                 rows["base"].append(sum(found))
                 rows["rare"].append([{"word": w, "n": n} for w, n in Counter(w for w in words if w not in logs).items()])
-            for at in range(0, len(texts), 64):
-                rows["score"] += scorer.score([_ids(vocabulary, t) for t in texts[at : at + 64]]).tolist()
+            rows["score"] = scorer.score([np.frombuffer(ids, "<u4") for ids in batch.column(2).to_pylist()])
             yield pa.RecordBatch.from_arrays([pa.array(rows[name], kind) for name, kind in kinds.items()], names=list(kinds))
 
     return run
 
 
-def score_texts(docs: DataFrame, training: DataFrame, vocabulary: str, training_windows: int = 40_000, frequent_words: int = 100_000) -> DataFrame:
-    """Score all ``docs`` with counts and a model learned from the ``training`` documents.
+def score_texts(docs: DataFrame, learn: Column, vocabulary: str, training_windows: int = 40_000, frequent_words: int = 100_000) -> DataFrame:
+    """Score all ``docs`` with counts and a model learned from those where ``learn`` is true.
 
     One row per row of ``docs``: ``doc_id``, ``n_tokens`` (words and one end),
     ``n_known`` (those seen in training), ``train_tokens``, ``base_score``
@@ -223,9 +232,12 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: str, training_
     all counts cover all training documents.  The ``frequent_words`` most
     frequent counts travel to the tasks, all others are joined.
     """
-    learned = training.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    counted = saved(map_partitions(learned, _count(vocabulary), "word binary, token int, n long"), "corpus-counts")
-    tokens = np.zeros(encoder(vocabulary).size)
+    size = encoder(vocabulary).size
+    texts = docs.select(doc_key(), learn.alias("learned"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = saved(map_partitions(texts, _encode(vocabulary), "doc_id long, learned boolean, text string, ids binary"), "encoded-texts")
+    learned = texts.where("learned")
+    counted = saved(map_partitions(learned.select("text", "ids"), _count(size), "word binary, token int, n long"), "corpus-counts")
+    tokens = np.zeros(size)
     for r in counted.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")).collect():
         tokens[r.token] = r.n
     words = saved(counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"), "word-counts")
@@ -233,13 +245,12 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: str, training_
     model, each = AttentionModel(tokens), 8
     every = max(1, (n_texts or 0) * each // training_windows)
     drawn = learned.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-    windows = sorted(bytes(r.ids) for r in map_partitions(drawn, _training_windows(vocabulary, each), "ids binary").collect())
+    windows = sorted(bytes(r.ids) for r in map_partitions(drawn.select("ids"), _training_windows(each), "ids binary").collect())
     if windows:
         model.fit(np.frombuffer(b"".join(windows), "<u4").reshape(-1, WINDOW + 1).astype(np.int64))
     known = {bytes(r.word): r["count"] for r in words.orderBy(F.desc("count"), "word").limit(frequent_words).collect()}
 
-    texts = docs.select(doc_key(), F.col("text").cast("string"))
-    scored = map_partitions(texts, _score(vocabulary, model, known), "doc_id long, n_tokens long, n_known long, base double, score double, rare array<struct<word: binary, n: long>>")
+    scored = map_partitions(texts.select("doc_id", "text", "ids"), _score(model, known), "doc_id long, n_tokens long, n_known long, base double, score double, rare array<struct<word: binary, n: long>>")
     scored = saved(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = scored.select("row", F.explode("rare").alias("w")).select("row", "w.word", "w.n").join(words, "word", "left")
     rare = rare.groupBy(F.col("row").alias("rare_row")).agg(

@@ -41,8 +41,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of each document; a tenth of the documents is never learned from."""
-    docs = documents(spark, folder)
-    scored = score_texts(docs, docs.where(~_held_out(10)), default_vocabulary())
+    scored = score_texts(documents(spark, folder), ~_held_out(10), default_vocabulary())
     return scored.select("doc_id", _held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

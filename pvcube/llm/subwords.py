@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Units remembered per worker; beyond it the memory is emptied and filled again.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 MARKS = ".,;:!?"
 
 

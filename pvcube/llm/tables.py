@@ -62,6 +62,13 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [b"" if t is None else t for t in column.cast(pa.large_binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 128) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for functions that hold many objects per text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors once per application, so that they need not have it installed."""
     context = spark.sparkContext

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pvcube.llm.language_model import OVERLAP, SIZE, WINDOW, AttentionModel, AttentionScorer, score_texts
 from pvcube.llm.packing import default_vocabulary
@@ -45,8 +46,7 @@ def test_probabilities_add_up_and_training_finds_a_pattern():
 @pytest.mark.parametrize("frequent_words", [5, 100_000])
 def test_word_counts_match_a_plain_count(spark, frequent_words):
     texts = made_up_texts(50)
-    docs = documents(spark, texts)
-    found = score_texts(docs, docs.where("doc_id % 4 > 0"), default_vocabulary(), frequent_words=frequent_words).collect()
+    found = score_texts(documents(spark, texts), F.expr("doc_id % 4 > 0"), default_vocabulary(), frequent_words=frequent_words).collect()
     words = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts)}
     counts = Counter(w for i, own in words.items() if i % 4 for w in own)
     total = sum(counts.values())
@@ -60,6 +60,6 @@ def test_word_counts_match_a_plain_count(spark, frequent_words):
 
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
-    assert score_texts(none, none, default_vocabulary()).collect() == []
-    row = score_texts(spark.createDataFrame([(None, None)], "doc_id long, text string"), none, default_vocabulary()).first()
+    assert score_texts(none, F.lit(True), default_vocabulary()).collect() == []
+    row = score_texts(spark.createDataFrame([(None, None)], "doc_id long, text string"), F.lit(False), default_vocabulary()).first()
     assert (row.doc_id, row.n_tokens, row.n_known, row.train_tokens) == (None, 1, 0, 0) and row.base_score == pytest.approx(0)
