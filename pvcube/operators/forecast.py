@@ -54,15 +54,13 @@ def score(forecasts: DataFrame, clean: DataFrame, median_index: int = 3) -> Data
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(err).alias("bias"),
         F.sum(err * err).alias("_sse"),
-        F.sum(F.col("y")).alias("_sy"),
-        F.sum(F.col("y") * F.col("y")).alias("_syy"),
+        (F.var_pop("y") * F.count(F.lit(1))).alias("_sst"),
         F.sum(loss_sum).alias("_pl"),
         F.sum(loss_n).alias("_pn"),
     )
-    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("n")
-    r2 = F.when(F.abs(sst) > F.lit(1e-9) * F.greatest(F.col("_syy"), F.lit(1.0)), F.lit(1.0) - F.col("_sse") / sst)
+    r2 = F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst"))
     return agg.select(
-        "horizon_minutes", "n", "mae", "rmse", r2.alias("r2"), "bias",
+        "horizon_minutes", "n", "mae", "rmse", "bias", r2.alias("r2"),
         F.try_divide(F.col("_pl"), F.col("_pn")).alias("pinball"),
     )
 

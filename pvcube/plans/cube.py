@@ -16,6 +16,7 @@ from pvcube.functions.times import add_minutes, as_timestamp_ntz
 from pvcube.operators import grid as ops
 from pvcube.operators import profile
 from pvcube.operators.cells import forecast_cells
+from pvcube.session import scratch_folder
 from pvcube.settings import GFS_CHANNELS, ICON_EU_ACCUMULATED, ICON_EU_CHANNELS
 from pvcube.sources.tables import read_table
 
@@ -118,17 +119,17 @@ def merge_regional_run(spark: SparkSession, folder: str, quarantine_path: str |
                        output_path: str | None = None) -> DataFrame:
     """Regional per-variable deliveries merged into one wide row per (run, step, cell).
 
-    Runs whose repeated values disagree are left out; with ``quarantine_path``
-    they are written there with their count of disagreeing cells, and with
-    ``output_path`` each clean run is written partitioned by run.
+    Runs whose repeated values disagree are left out and written to
+    ``quarantine_path`` with their count of disagreeing cells.  Clean runs are
+    written to ``output_path``, partitioned by run.  Both default to new
+    folders on shared storage.
     """
     rows = read_table(spark, folder, "grid_fields").where(F.col("provider") == "icon_eu")
     wide, conflicts = ops.merge_strict(rows, ["init_time", "step_minutes", "latitude", "longitude"], ICON_EU_CHANNELS)
-    if quarantine_path:
-        conflicts.write.mode("overwrite").parquet(quarantine_path)
-    if output_path:
-        wide.write.mode("overwrite").partitionBy("init_time").parquet(output_path)
-    return wide
+    conflicts.write.mode("overwrite").parquet(quarantine_path or scratch_folder(spark, "conflicting-runs"))
+    output_path = output_path or scratch_folder(spark, "regional-runs")
+    wide.write.mode("overwrite").partitionBy("init_time").parquet(output_path)
+    return spark.read.schema(wide.schema).parquet(output_path).select(wide.columns)
 
 
 def delivery_conflicts(spark: SparkSession, folder: str) -> DataFrame:

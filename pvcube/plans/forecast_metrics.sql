@@ -41,6 +41,6 @@ fc AS (
              * (y - (SELECT avg(y) FROM pairs p2 WHERE p2.horizon_minutes = pairs.horizon_minutes))) AS sst
     FROM pairs GROUP BY horizon_minutes
 )
-SELECT m.horizon_minutes, m.n, m.mae, m.rmse, CASE WHEN m.sst = 0 THEN NULL ELSE 1 - m.sse / m.sst END AS r2, m.bias,
+SELECT m.horizon_minutes, m.n, m.mae, m.rmse, m.bias, CASE WHEN m.sst = 0 THEN NULL ELSE 1 - m.sse / m.sst END AS r2,
        p.pinball
 FROM m LEFT JOIN pin p USING (horizon_minutes)

@@ -18,7 +18,7 @@ from pvcube.functions.paths import path_columns
 from pvcube.plans.archive import archive_deliveries, run_report
 from pvcube.session import scratch_folder
 from pvcube.sources import archive as arc
-from pvcube.sources.tables import read_table
+from pvcube.sources.tables import read_table, stream_source
 
 LANDED_SCHEMA = "file_id bigint, path string, size_bytes bigint, etag string, landed_at timestamp_ntz"
 
@@ -64,7 +64,8 @@ def incremental_archive(spark: SparkSession, folder: str, archive_root: str | No
                         checkpoint: str | None = None) -> DataFrame:
     """Stream the landed-file records of ``folder`` into an archive and report every archived run."""
     base = scratch_folder(spark, "incremental-archive")
+    source, pattern = stream_source(spark, folder, "landed_files")
     return run(
-        spark, folder, read_table(spark, folder, "grid_fields"), archive_root or f"{base}/archive",
-        checkpoint or f"{base}/checkpoint", file_glob="landed_files.parquet",
+        spark, source, read_table(spark, folder, "grid_fields"), archive_root or f"{base}/archive",
+        checkpoint or f"{base}/checkpoint", file_glob=pattern,
     )

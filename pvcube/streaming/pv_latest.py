@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pvcube.functions.times import parse_iso_utc
 from pvcube.session import scratch_folder
+from pvcube.sources.tables import stream_source
 
 READINGS_SCHEMA = (
     "gsp_id bigint, datetime_gmt timestamp_ntz, generation_mw double, capacity_mwp double, "
@@ -63,7 +64,8 @@ def streaming_pv_latest(spark: SparkSession, folder: str, output_path: str | Non
                         checkpoint: str | None = None) -> DataFrame:
     """Stream the readings of ``folder`` and return the newest reading of every supply point."""
     base = scratch_folder(spark, "pv-latest")
+    source, pattern = stream_source(spark, folder, "pv_readings")
     return run(
-        spark, folder, output_path or f"{base}/latest", checkpoint or f"{base}/checkpoint",
-        file_glob="pv_readings.parquet",
+        spark, source, output_path or f"{base}/latest", checkpoint or f"{base}/checkpoint",
+        file_glob=pattern,
     )
