@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from pvcube.llm.tables import doc_id_of, doc_key, map_groups, map_partitions, map_rows, saved, text_bytes
 
 LENGTH, ANCHOR = 200, 100
-#: Bytes hashed at once, and different contexts of one anchor that one task compares.
-BLOCK, MOST_CONTEXTS = 1 << 18, 1_000
+#: Bytes hashed at once, different contexts of one anchor that one task compares, and contexts of a bucket of anchors.
+BLOCK, MOST_CONTEXTS, BUCKET_CONTEXTS = 1 << 18, 1_000, 2_000
 _draws = np.random.default_rng(11)
 BYTE_VALUES = _draws.integers(0, 2**64, 256, np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -223,7 +223,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, size: int = AN
     cut = saved(map_partitions(once, _cut_contexts(length, size), "anchor long, context long, bytes binary, at long"), "context-bytes")
     # Rows that repeat an id and its text give the same contexts.
     cut = cut.join(shared, "anchor").dropDuplicates(["anchor", "context"])
-    few = cut.where(F.col("contexts") <= most_contexts).withColumn("bucket", F.pmod("anchor", F.lit(4096)))
+    total = shared.where(F.col("contexts") <= most_contexts).agg(F.sum("contexts")).first()[0] or 0
+    few = cut.where(F.col("contexts") <= most_contexts).withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(total // BUCKET_CONTEXTS + 1)))
     compared = map_groups(few.select("bucket", "anchor", "context", "bytes", "at"), ["bucket"], _compare(length, size), "anchor long, context long, low long, high long")
     passages = map_partitions(cut.where(F.col("contexts") > most_contexts).select("anchor", "context", "bytes", "at"), _passages(length, size),
                               "anchor long, context long, low long, passage binary")

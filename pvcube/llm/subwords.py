@@ -33,8 +33,8 @@ class SubwordEncoder(dict):
 
     def __missing__(self, unit: str) -> bytes:
         stem = unit.rstrip(MARKS)
-        if len(stem) < len(unit) and stem[-1:].isalpha():
-            # Letters and the marks behind them are separate pieces.
+        if len(stem) < len(unit) and stem[-1:].lower().isalpha():
+            # Letters and the marks behind them are separate pieces, unless lower-casing adds an accent as in a dotted capital I.
             ids = self[stem] + self[unit[len(stem):]]
         else:
             ids = self.encode_whole(unit)
