@@ -83,15 +83,49 @@ def context(text: bytes, place: int, length: int, size: int) -> tuple[bytes, int
     return text[start : place + length], place - start
 
 
-def repeats(contexts: list[tuple[bytes, int]], length: int, size: int) -> list[tuple[int, list[tuple[int, int]]]]:
+def branching(contexts: list[tuple[bytes, int]], groups: np.ndarray, length: int, size: int) -> list[tuple[int, int]]:
+    """Starts (context, start) whose next ``length`` bytes repeat in their group behind different bytes.
+
+    The other starts are unique or only the tail of a longer repeat.  Contexts
+    are laid side by side with their anchors in one column, so that a
+    passage's hash is a difference of running sums.  Equal hashes are only a
+    hint; :func:`repeats` compares the bytes.
+    """
+    ats, sizes = np.array([at for _, at in contexts]), np.array([len(text) for text, _ in contexts])
+    anchor, columns = ats.max(), np.arange(ats.max() + max(length, (sizes - ats).max()))
+    first = (anchor - ats)[:, None]
+    stop = first + sizes[:, None]
+    grid = np.zeros((len(contexts), len(columns)), np.uint8)
+    grid[(columns >= first) & (columns < stop)] = np.frombuffer(b"".join(text for text, _ in contexts), np.uint8)
+    sums = np.zeros((len(contexts), len(columns) + 1), np.uint64)
+    np.cumsum(BYTE_VALUES[grid] * _powers()[0][: len(columns)], axis=1, dtype=np.uint64, out=sums[:, 1:])
+    starts = np.arange(max(0, anchor + size - length), anchor + 1)
+    hashes = (sums[:, starts + length] - sums[:, starts]) ^ (starts.astype(np.uint64) * BASE)
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * BASE ^ (groups.astype(np.uint64) * _powers()[0][2])[:, None]
+    before = np.where(starts == first, 256, grid[:, starts - 1].astype(np.int16))
+    rows, places = np.nonzero((starts >= first) & (starts + length <= stop))
+    hashes, before = hashes[rows, places], before[rows, places]
+    order = np.argsort(hashes)
+    opens = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]))
+    if not len(opens):
+        return []
+    counts, before = np.diff(opens, append=len(order)), before[order]
+    most = np.maximum.reduceat(before, opens)
+    kept = order[np.repeat((counts > 1) & ((np.minimum.reduceat(before, opens) < most) | (most == 256)), counts)]
+    return list(zip(rows[kept].tolist(), (starts[places[kept]] - first[rows[kept], 0]).tolist()))
+
+
+def repeats(contexts: list[tuple[bytes, int]], length: int, size: int, groups: list[int] | None = None) -> list[tuple[int, list[tuple[int, int]]]]:
     """Maximal repeats of ``length`` bytes or more around the common anchor, as (bytes, [(context, start), ...]).
 
     An interval's occurrences all follow the same byte if it is only the tail
     of a longer repeat; such intervals are left out.  Only suffixes at the same
-    distance from the anchor are compared, as contexts of one text may overlap.
+    distance from the anchor are compared, as contexts of one text may overlap,
+    and only contexts of the same group (by default, all are in one).
     """
-    suffixes = sorted((start - at, text[start:], i, start) for i, (text, at) in enumerate(contexts)
-                      for start in range(max(0, at + size - length), min(at, len(text) - length) + 1))
+    groups = groups or [0] * len(contexts)
+    suffixes = sorted(((groups[i], start - contexts[i][1]), contexts[i][0][start:], i, start)
+                      for i, start in branching(contexts, np.array(groups), length, size))
     found, stack = [], []  # open intervals: [common bytes, first suffix]
 
     def close(depth: int, first: int, stop: int) -> None:
@@ -139,14 +173,14 @@ def _anchor_rows(length: int, size: int):
 
 
 def _cut_contexts(length: int, size: int):
-    """Rows (anchor, context, bytes, at) of the wanted places of each text."""
+    """Rows (anchor, context, many, bytes, at) of the wanted places of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(w["anchor"], w["context"], *context(text, w["place"], length, size))
+            rows = [(w["anchor"], w["context"], w["many"], *context(text, w["place"], length, size))
                     for text, wanted in zip(text_bytes(batch.column(0)), batch.column(1).to_pylist()) for w in wanted]
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.int64()))],
-                                             names=["anchor", "context", "bytes", "at"])
+            columns = zip(*rows) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int64()))],
+                                             names=["anchor", "context", "many", "bytes", "at"])
 
     return run
 
@@ -154,17 +188,17 @@ def _cut_contexts(length: int, size: int):
 def _compare(length: int, size: int):
     """Spans of a bucket's contexts that are repeated in another context of the same anchor."""
     def run(bucket: pa.Table) -> pa.Table:
-        groups, rows = {}, []
-        for r in bucket.to_pylist():
-            groups.setdefault(r["anchor"], []).append(r)
-        for anchor, own in groups.items():
-            spans = {}
-            for depth, places in repeats([(r["bytes"], r["at"]) for r in own], length, size):
-                for i, start in places:
-                    # All passages hold the anchor, so their union is one span.
-                    low, high = spans.get(i, (start, start))
-                    spans[i] = min(low, start), max(high, start + depth)
-            rows += [(anchor, own[i]["context"], low - own[i]["at"], high - own[i]["at"]) for i, (low, high) in spans.items()]
+        anchor, near, text, at = (bucket[name].to_pylist() for name in ("anchor", "context", "bytes", "at"))
+        # Rows that repeat an id and its text give the same contexts.
+        own = dict(zip(zip(anchor, near), zip(text, at)))
+        keys, numbers, spans = list(own), {}, {}
+        groups = [numbers.setdefault(key[0], len(numbers)) for key in keys]
+        for depth, places in repeats(list(own.values()), length, size, groups):
+            for i, start in places:
+                # All passages hold the anchor, so their union is one span.
+                low, high = spans.get(i, (start, start))
+                spans[i] = min(low, start), max(high, start + depth)
+        rows = [(*keys[i], low - own[keys[i]][1], high - own[keys[i]][1]) for i, (low, high) in spans.items()]
         columns = zip(*rows) if rows else [[]] * 4
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["anchor", "context", "low", "high"])
 
@@ -211,6 +245,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, size: int = AN
     texts = docs.select(doc_key(), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
     found = saved(map_partitions(texts.where(F.octet_length("text") >= length), _anchor_rows(length, size),
                                  "doc_id long, text_hash long, place long, anchor long, context long"), "anchors")
+    # Most anchors occur once; their places are of no further use.
+    often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
+    found = saved(found.join(often, "anchor", "left_semi"), "repeated-anchors")
     # One row per different context, with its first occurrence.
     near = found.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_hash", "place")).alias("first"))
     near = saved(near, "contexts")
@@ -218,19 +255,18 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, size: int = AN
     whole = near.where("n > 1").select("anchor", "context", F.lit(None).cast("long").alias("low"), F.lit(None).cast("long").alias("high"))
 
     wanted = near.join(shared, "anchor").groupBy("first.doc_id", "first.text_hash").agg(
-        F.collect_list(F.struct("anchor", "context", "first.place")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "context", "first.place", (F.col("contexts") > most_contexts).alias("many"))).alias("wanted"))
     once = texts.join(wanted, ["doc_id", "text_hash"]).select("text", "wanted")
-    cut = saved(map_partitions(once, _cut_contexts(length, size), "anchor long, context long, bytes binary, at long"), "context-bytes")
-    # Rows that repeat an id and its text give the same contexts.
-    cut = cut.join(shared, "anchor").dropDuplicates(["anchor", "context"])
+    cut = saved(map_partitions(once, _cut_contexts(length, size), "anchor long, context long, many boolean, bytes binary, at long"), "context-bytes")
     total = shared.where(F.col("contexts") <= most_contexts).agg(F.sum("contexts")).first()[0] or 0
-    few = cut.where(F.col("contexts") <= most_contexts).withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(total // BUCKET_CONTEXTS + 1)))
+    few = cut.where("not many").withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(total // BUCKET_CONTEXTS + 1)))
     compared = map_groups(few.select("bucket", "anchor", "context", "bytes", "at"), ["bucket"], _compare(length, size), "anchor long, context long, low long, high long")
-    passages = map_partitions(cut.where(F.col("contexts") > most_contexts).select("anchor", "context", "bytes", "at"), _passages(length, size),
+    passages = map_partitions(cut.where("many").select("anchor", "context", "bytes", "at"), _passages(length, size),
                               "anchor long, context long, low long, passage binary")
     passages = saved(passages, "passages")
     same = ["anchor", "low", "passage"]
-    twice = passages.groupBy(same).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(same)
+    # Different contexts: rows that repeat an id and its text give the same one again.
+    twice = passages.groupBy(same).agg(F.min("context").alias("one"), F.max("context").alias("other")).where("one < other").select(same)
     counted = passages.join(twice, same).groupBy("anchor", "context").agg(F.min("low").alias("low"), (F.max("low") + length).alias("high"))
 
     spans = saved(whole.unionByName(compared).unionByName(counted).groupBy("anchor", "context").agg(

@@ -23,6 +23,8 @@ from pvcube.sources.tables import read_table
 #: The ASCII white space that separates words and is stripped from lines.
 WHITE = " \t\n\x0b\x0c\r"
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _shipped: set[str] = set()
 
 #: Stands for a missing ``doc_id`` inside an operator: such rows count as one document that comes last.
@@ -36,10 +38,16 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def saved(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to a new folder on the cluster's shared storage and read it back.
 
-    This cuts the lineage and survives lost executors.
+    This cuts the lineage and survives lost executors.  The shuffle files
+    behind the table are dropped once it is written.
     """
-    path = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    path, conf = scratch_folder(frame.sparkSession, purpose), frame.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES)
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
