@@ -32,7 +32,7 @@ from pvcube.llm.tables import doc_id_of, doc_key, map_groups, map_partitions, ma
 
 LENGTH, ANCHOR = 200, 100
 #: Bytes hashed at once, different contexts of one anchor that one task compares, and contexts of a bucket of anchors.
-BLOCK, MOST_CONTEXTS, BUCKET_CONTEXTS = 1 << 18, 1_000, 2_000
+BLOCK, MOST_CONTEXTS, BUCKET_CONTEXTS = 1 << 18, 5_000, 2_000
 _draws = np.random.default_rng(11)
 BYTE_VALUES = _draws.integers(0, 2**64, 256, np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -247,7 +247,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, size: int = AN
                                  "doc_id long, text_hash long, place long, anchor long, context long"), "anchors")
     # Most anchors occur once; their places are of no further use.
     often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
-    found = saved(found.join(often, "anchor", "left_semi"), "repeated-anchors")
+    found = saved(found.join(saved(often, "anchors-found-again"), "anchor", "left_semi"), "repeated-anchors")
     # One row per different context, with its first occurrence.
     near = found.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_hash", "place")).alias("first"))
     near = saved(near, "contexts")
