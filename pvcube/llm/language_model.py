@@ -1,10 +1,14 @@
 """Log-probabilities of whole texts by causal self-attention over subword ids.
 
 Corpus counts come from every training document: word counts for the plain
-score, subword counts for the model.  The attention model, trained in numpy on
-windows of training documents, predicts which of some equally frequent groups
-of subwords comes next; inside a group, subwords share the probability by their
-corpus counts.  This keeps a step small while the whole vocabulary is scored.
+score, subword counts for the model.  The attention model predicts which of some
+equally frequent groups of subwords comes next; inside a group, subwords share
+the probability by their corpus counts.  This keeps a step small while the whole
+vocabulary is scored.
+
+Every subword of every training document is learned from.  In each pass, each
+task fits a copy of the model in numpy on the texts of its partition, and the
+copies' changes are averaged for the next pass.
 
 Texts are cut into overlapping windows.  A window's first positions only give
 context to the others, so each subword is scored once, by a batched product
@@ -14,7 +18,7 @@ over many windows under a causal mask.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +35,8 @@ SIZE, GROUPS = 16, 64
 BATCH, MOST_WORDS = 1024, 300_000
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, "f4"), 1)
 FLOOR = 0.1
+#: Windows shuffled together while fitting, and subwords that are worth a fitting task of their own.
+SHUFFLED, TASK_SUBWORDS = 16_384, 2_000_000
 
 
 class AttentionModel:
@@ -51,45 +57,55 @@ class AttentionModel:
             "value": weights(SIZE, SIZE), "own": weights(SIZE, SIZE), "distance": np.zeros(WINDOW, "f4"),
             "out": weights(SIZE, GROUPS), "bias": np.log(np.maximum(in_group, 1e-9)).astype("f4")}
 
-    def fit(self, windows: np.ndarray, passes: int = 2, batch: int = 32, rate: float = 0.01, seed: int = 4) -> list[float]:
-        """Adam over ``windows`` of WINDOW + 1 ids; returns the loss of each step."""
+    def fit(self, windows: np.ndarray, passes: int = 2, **settings) -> list[float]:
+        """Several passes over ``windows``; see :meth:`fit_chunks`."""
+        return self.fit_chunks((windows for _ in range(passes)), **settings)
+
+    def fit_chunks(self, chunks: Iterable[np.ndarray], batch: int = 32, rate: float = 0.01, seed: int = 4) -> list[float]:
+        """Adam over arrays of windows as :func:`training_windows` makes them; returns the loss of each step."""
         draws, w, losses, step = np.random.default_rng(seed), self.weights, [], 0
         first = {k: np.zeros_like(v) for k, v in w.items()}
         second = {k: np.zeros_like(v) for k, v in w.items()}
-        back = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW)).clip(0)
-        for _ in range(passes):
+        back, parts = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW)).clip(0), ("query", "key", "value", "own")
+        for windows in chunks:
             for rows in np.array_split(draws.permutation(len(windows)), max(1, len(windows) // batch)):
-                ids, goals = windows[rows, :-1], self.group[windows[rows, 1:]]
-                x = w["words"][ids]
-                q, k, v = (x @ w[name] for name in ("query", "key", "value"))
-                a = np.exp((s := q @ k.transpose(0, 2, 1) * SIZE**-0.5 + w["distance"][back] + MASK) - s.max(-1, keepdims=True))
+                ids, goals = windows[rows, :-1], windows[rows, 1:].ravel()
+                ids, real = np.where(ids < 0, END_ID, ids).ravel(), goals >= 0
+                share, at = (real / real.sum()).astype("f4"), (np.arange(len(ids)), self.group[goals])
+                x, joined = w["words"][ids], np.concatenate([w[name] for name in parts], axis=1)
+                answers = (x @ joined).reshape(-1, WINDOW, 4 * SIZE)
+                q, k, v, own = (answers[..., i * SIZE : (i + 1) * SIZE] for i in range(4))
+                a = q @ k.transpose(0, 2, 1)
+                a *= np.float32(SIZE**-0.5)
+                a += w["distance"][back] + MASK
+                # Scores are small numbers or masked, so their exponentials need no shift.
+                np.exp(np.minimum(a, 60, out=a), out=a)
                 a /= a.sum(-1, keepdims=True)
-                h = np.tanh(a @ v + x @ w["own"])
-                p = np.exp((z := h @ w["out"] + w["bias"]) - z.max(-1, keepdims=True))
+                h = np.tanh(a @ v + own).reshape(-1, SIZE)
+                p = h @ w["out"]
+                p += w["bias"]
+                np.exp(p, out=p)
                 p /= p.sum(-1, keepdims=True)
-                right = np.take_along_axis(p, goals[..., None], -1)
-                losses.append(float(-np.log(right + 1e-12).mean()))
-
-                np.put_along_axis(p, goals[..., None], right - 1, -1)
-                dz = p / goals.size
-                dh = dz @ w["out"].T * (1 - h * h)
-                da = dh @ v.transpose(0, 2, 1)
-                ds = a * (da - (da * a).sum(-1, keepdims=True))
-                dq, dk, dv = ds @ k * SIZE**-0.5, ds.transpose(0, 2, 1) @ q * SIZE**-0.5, a.transpose(0, 2, 1) @ dh
-                flat = lambda t: t.reshape(-1, t.shape[-1])
-                slopes = {"out": flat(h).T @ flat(dz), "bias": flat(dz).sum(0), "own": flat(x).T @ flat(dh), "query": flat(x).T @ flat(dq),
-                          "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv),
-                          "distance": np.bincount(back.ravel(), ds.sum(0).ravel(), WINDOW).astype("f4")}
-                dx = flat(dh @ w["own"].T + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T)
-                used, index = np.unique(ids, return_inverse=True)
-                summed = np.zeros((len(used), SIZE), "f4")
-                np.add.at(summed, index.ravel(), dx)
+                losses.append(float(-(np.log(p[at] + 1e-12) * share).sum()))
+
+                p[at] -= 1
+                p *= share[:, None]
+                dh = ((p @ w["out"].T) * (1 - h * h)).reshape(-1, WINDOW, SIZE)
+                ds = dh @ v.transpose(0, 2, 1)
+                ds -= np.einsum("bij,bij->bi", ds, a)[..., None]
+                ds *= a
+                slope = np.concatenate([ds @ k * np.float32(SIZE**-0.5), ds.transpose(0, 2, 1) @ q * np.float32(SIZE**-0.5), a.transpose(0, 2, 1) @ dh, dh], axis=-1).reshape(-1, 4 * SIZE)
+                slopes = {"out": h.T @ p, "bias": p.sum(0), "distance": np.bincount(back.ravel(), ds.sum(0).ravel(), WINDOW).astype("f4"),
+                          **dict(zip(parts, np.split(x.T @ slope, 4, axis=1)))}
+                order = np.argsort(ids, kind="stable")
+                starts = np.flatnonzero(np.diff(ids[order], prepend=-1))
+                used, summed = ids[order[starts]], np.add.reduceat((slope @ joined.T)[order], starts)
                 step += 1
                 for name, slope in [*slopes.items(), ("words", summed)]:
                     at = used if name == "words" else slice(None)
-                    first[name][at] = 0.9 * first[name][at] + 0.1 * slope
-                    second[name][at] = 0.99 * second[name][at] + 0.01 * slope**2
-                    w[name][at] -= rate * (first[name][at] / (1 - 0.9**step)) / (np.sqrt(second[name][at] / (1 - 0.99**step)) + 1e-8)
+                    first[name][at] = mean = 0.9 * first[name][at] + 0.1 * slope
+                    second[name][at] = square = 0.99 * second[name][at] + 0.01 * slope**2
+                    w[name][at] -= rate / (1 - 0.9**step) * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         return losses
 
 
@@ -180,20 +196,62 @@ def _count(size: int):
     return run
 
 
-def _training_windows(each: int):
+def training_windows(texts: list[np.ndarray]) -> np.ndarray:
+    """Rows of WINDOW + 1 ids that together predict each id of each text once; -1 fills up a text's last row."""
+    rows = [np.empty((0, WINDOW + 1), np.int32)]
+    for ids in texts:
+        line = np.full(-(-len(ids) // WINDOW) * WINDOW + 1, -1, np.int32)
+        line[0], line[1 : len(ids) + 1] = END_ID, ids
+        rows.append(line[np.arange(0, len(line) - 1, WINDOW)[:, None] + np.arange(WINDOW + 1)])
+    return np.concatenate(rows)
+
+
+def _fit_part(model: AttentionModel, seed: int):
+    """Changes of the weights by the texts of a partition, times the subwords behind them, and those subwords' counts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text in batch.column(0).to_pylist():
-                ids = np.append(np.uint32(END_ID), np.frombuffer(text, "<u4")).astype("<u4")
-                # Windows spread evenly over the whole text.
-                starts = np.unique(np.linspace(0, max(0, len(ids) - WINDOW - 1), each).astype(int))
-                rows += [ids[s : s + WINDOW + 1].tobytes() for s in starts if len(ids) > WINDOW]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], names=["ids"])
+        # A worker that encoded texts before needs its remembered words no more.
+        encoder.cache_clear()
+        before, uses = {name: w.copy() for name, w in model.weights.items()}, np.zeros(len(model.group))
+
+        def chunks() -> Iterator[np.ndarray]:
+            held = []
+            for batch in slices(batches):
+                held.append(training_windows([np.frombuffer(ids, "<u4") for ids in batch.column(0).to_pylist()]))
+                if sum(map(len, held)) >= SHUFFLED:
+                    yield np.concatenate(held)
+                    held.clear()
+            if sum(map(len, held)):
+                yield np.concatenate(held)
+
+        def counted() -> Iterator[np.ndarray]:
+            for windows in chunks():
+                ids = windows[:, :-1]
+                uses[:] += np.bincount(ids[ids >= 0], minlength=len(uses))
+                yield windows
+
+        model.fit_chunks(counted(), seed=seed)
+        if uses.any():
+            changes = [((w - before[name]) * (uses[:, None] if name == "words" else uses.sum())).ravel() for name, w in model.weights.items()]
+            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate(c).astype("<f8").tobytes()], pa.binary()) for c in (changes, [uses])], names=["changes", "uses"])
 
     return run
 
 
+def _fit(model: AttentionModel, ids: DataFrame, subwords: int, passes: int) -> None:
+    """Fit on all texts of ``ids``; of each pass only the averaged weights reach the driver."""
+    # Tasks with few texts would hardly move the weights before they are averaged.
+    ids = ids.coalesce(max(1, subwords // TASK_SUBWORDS))
+    for turn in range(passes):
+        parts = map_partitions(ids, _fit_part(model, turn), "changes binary, uses binary").rdd
+        changes, uses = parts.map(lambda r: (np.frombuffer(r.changes), np.frombuffer(r.uses))).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+        at = 0
+        for name, w in model.weights.items():
+            # A subword's vector is averaged over the tasks that met it.
+            w += changes[at : at + w.size].reshape(w.shape) / (np.maximum(uses, 1)[:, None] if name == "words" else uses.sum())
+            at += w.size
+
+
 def _score(model: AttentionModel, known: dict[bytes, int]):
     """Scores of each text, and its words without a place in ``known`` for a later join."""
     logs = {word: np.log10(n + FLOOR) for word, n in known.items()}
@@ -201,7 +259,6 @@ def _score(model: AttentionModel, known: dict[bytes, int]):
     kinds = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64(), "rare": rare}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker that encoded texts before needs its remembered words no more.
         encoder.cache_clear()
         scorer = AttentionScorer(model)
         for batch in slices(batches):
@@ -219,7 +276,7 @@ def _score(model: AttentionModel, known: dict[bytes, int]):
     return run
 
 
-def score_texts(docs: DataFrame, learn: Column, vocabulary: str, training_windows: int = 40_000, frequent_words: int = 100_000) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, vocabulary: str, passes: int = 2, frequent_words: int = 100_000) -> DataFrame:
     """Score all ``docs`` with counts and a model learned from those where ``learn`` is true.
 
     One row per row of ``docs``: ``doc_id``, ``n_tokens`` (words and one end),
@@ -228,8 +285,8 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: str, training_window
     model).  Null texts are empty.  Both scores see lower-cased (A-Z) words, and
     no white space but what separates them.
 
-    The attention weights are fitted on about ``training_windows`` windows;
-    all counts cover all training documents.  The ``frequent_words`` most
+    The attention weights are fitted in ``passes`` passes over all training
+    documents, and all counts cover them too.  The ``frequent_words`` most
     frequent counts travel to the tasks, all others are joined.
     """
     size = encoder(vocabulary).size
@@ -241,13 +298,10 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: str, training_window
     for r in counted.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")).collect():
         tokens[r.token] = r.n
     words = saved(counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("count")).where("count > 0"), "word-counts")
-    n_train, n_words, n_texts = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1)), F.max(F.when(F.length("word") == 0, F.col("count")))).first()
-    model, each = AttentionModel(tokens), 8
-    every = max(1, (n_texts or 0) * each // training_windows)
-    drawn = learned.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-    windows = sorted(bytes(r.ids) for r in map_partitions(drawn.select("ids"), _training_windows(each), "ids binary").collect())
-    if windows:
-        model.fit(np.frombuffer(b"".join(windows), "<u4").reshape(-1, WINDOW + 1).astype(np.int64))
+    n_train, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    model = AttentionModel(tokens)
+    if tokens.any():
+        _fit(model, learned.select("ids"), int(tokens.sum()), passes)
     known = {bytes(r.word): r["count"] for r in words.orderBy(F.desc("count"), "word").limit(frequent_words).collect()}
 
     scored = map_partitions(texts.select("doc_id", "text", "ids"), _score(model, known), "doc_id long, n_tokens long, n_known long, base double, score double, rare array<struct<word: binary, n: long>>")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pvcube.llm.language_model import OVERLAP, SIZE, WINDOW, AttentionModel, AttentionScorer, score_texts
+from pvcube.llm.language_model import OVERLAP, SIZE, WINDOW, AttentionModel, AttentionScorer, score_texts, training_windows
 from pvcube.llm.packing import default_vocabulary
 from rows import SCHEMA, documents, made_up_texts
 
@@ -43,6 +43,23 @@ def test_probabilities_add_up_and_training_finds_a_pattern():
     assert losses[-1] < losses[0] / 2
 
 
+def test_training_windows_predict_each_id_once():
+    texts = [np.arange(n) + 2 for n in (1, 0, WINDOW - 1, WINDOW, WINDOW + 1, 333)]
+    windows = training_windows(texts)
+    assert windows[:, 1:][windows[:, 1:] >= 0].tolist() == np.concatenate(texts).tolist()
+    before = np.concatenate([[1, *t[:-1]] for t in texts if len(t)])
+    assert windows[:, :-1][windows[:, 1:] >= 0].tolist() == before.tolist()
+
+
+def test_short_texts_are_learned_from(spark):
+    # Made-up texts in which each word names the next.
+    cycle = ["red", "house", "seven", "river", "stone", "music"]
+    texts = [" ".join(cycle[(i + k) % 6] for k in range(8)) for i in range(3000)]
+    rows = documents(spark, texts)
+    untaught, taught = (score_texts(rows, F.lit(True), default_vocabulary(), passes=n).agg(F.sum("score")).first()[0] for n in (0, 2))
+    assert taught > untaught / 2
+
+
 @pytest.mark.parametrize("frequent_words", [5, 100_000])
 def test_word_counts_match_a_plain_count(spark, frequent_words):
     texts = made_up_texts(50)
