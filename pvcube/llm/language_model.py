@@ -29,7 +29,7 @@ from pvcube.llm.packing import END_ID
 from pvcube.llm.subwords import encoder
 from pvcube.llm.tables import doc_id_of, doc_key, map_partitions, saved, slices, text_bytes
 
-WINDOW, OVERLAP = 32, 4
+WINDOW, OVERLAP = 32, 16
 SIZE, GROUPS = 16, 64
 #: Windows scored in one product, and distinct words counted before they are handed on.
 BATCH, MOST_WORDS = 1024, 300_000

@@ -33,6 +33,16 @@ def test_windows_score_each_id_once():
     assert AttentionScorer(model).score(texts) == pytest.approx([plain_score(model, t.tolist()) if len(t) else 0 for t in texts], rel=1e-4)
 
 
+def test_each_id_is_scored_after_half_a_window_or_more():
+    draws = np.random.default_rng(1)
+    scorer, ids = AttentionScorer(AttentionModel(np.ones(300))), draws.integers(2, 300, 120)
+    last = lambda text: np.subtract(*scorer.score([text, text[:-1]]))
+    for n in range(WINDOW // 2 + 1, len(ids) + 1):
+        other = ids[:n].copy()
+        other[n - 1 - WINDOW // 2] = 1
+        assert abs(last(other) - last(ids[:n])) > 1e-5
+
+
 def test_probabilities_add_up_and_training_finds_a_pattern():
     model = AttentionModel(np.ones(300))
     scorer = AttentionScorer(model)
