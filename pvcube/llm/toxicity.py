@@ -26,6 +26,8 @@ FEATURES = 4
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\"'()[]", b"abcdefghijklmnopqrstuvwxyz" + b" " * 12)
 #: Words whose filter answers a worker remembers, and words scored at once.
 REMEMBERED, BLOCK = 200_000, 100_000
+#: Bins of scores for each unit of log-odds, and the largest share of a label's texts to fit on.
+BINS, MOST_FITTED = 20, 0.8
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -133,54 +135,78 @@ class ToxicityScorer(dict):
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 
-def language_thresholds(langs: list[str | None], scores: list[float], labels: list[int], least: int = 20) -> dict[str | None, float]:
-    """For each language with ``least`` toxic texts or more: the threshold with the best F1 score."""
-    found = {}
-    for lang in set(langs):
-        own = sorted(((s, y) for g, s, y in zip(langs, scores, labels) if g == lang), reverse=True)
-        toxic = sum(y for _, y in own)
-        if toxic >= least:
-            hits = np.cumsum([y for _, y in own])
-            best = int(np.argmax(2 * hits / (np.arange(1, len(own) + 1) + toxic)))
-            below = own[best + 1][0] if best + 1 < len(own) else 0.0
-            found[lang] = (own[best][0] + below) / 2
+def language_thresholds(langs: list[str | None], scores: list[float], labels: list[int], counts: list[int] | None = None,
+                        weights: tuple[float, float] = (1, 1), least: int = 20) -> dict[str | None, float]:
+    """For each language with ``least`` toxic texts or more: the threshold with the best F1 score.
+
+    An entry stands for ``counts`` texts, and a text of label 0 or 1 weighs ``weights``.
+    """
+    found, entries = {}, {}
+    for lang, *entry in zip(langs, scores, labels, counts or [1] * len(langs)):
+        entries.setdefault(lang, []).append(entry)
+    for lang, own in entries.items():
+        own, toxic, n = np.array(sorted(own, reverse=True)).T
+        if (n * toxic).sum() >= least:
+            n = n * np.where(toxic == 1, weights[1], weights[0])
+            f1 = 2 * np.cumsum(n * toxic) / (np.cumsum(n) + (n * toxic).sum())
+            # Equal scores cannot be told apart by a threshold.
+            below = np.append(own[1:], 0.0)
+            best = int(np.argmax(np.where(np.append(own[1:] < own[:-1], True), f1, -1)))
+            found[lang] = float((own[best] + below[best]) / 2)
     return found
 
 
 def _encode(batch: pa.RecordBatch) -> dict[str, list]:
     features = functools.cache(word_features)
     texts = [np.array([features(w) for w in words_of(t)], "<i4").tobytes() for t in text_bytes(batch.column(0))]
-    return {"words": texts, "lang": batch.column(1), "toxic": batch.column(2)}
+    return {"words": texts, "toxic": batch.column(1)}
+
+
+def _score_bins(model: ToxicityModel):
+    """Label, language and binned log-odds of each text."""
+    scorer = []
+
+    def run(batch: pa.RecordBatch) -> dict[str, list]:
+        if not scorer:
+            scorer.append(ToxicityScorer(model))
+        scores = np.array([scorer[0].score(t) for t in text_bytes(batch.column(0))])
+        return {"lang": batch.column(1), "toxic": batch.column(2), "bin": np.floor(np.log(scores / (1 - scores)) * BINS).astype(int)}
+
+    return run
+
+
+def in_sample(chances: dict[int, float]) -> F.Column:
+    """Whether a row is drawn, by hash, with the chance of its label."""
+    chance = F.lit(0.0)
+    for label, share in chances.items():
+        chance = F.when(F.col("toxic") == label, share).otherwise(chance)
+    return F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < chance * 1_000_003
 
 
 def train(labelled: DataFrame, rows_per_class: int = 2_000, most_chars: int = 50_000) -> tuple[ToxicityModel, dict[str | None, float]]:
-    """Fit on a bounded sample of ``labelled(text, lang, toxic)``: the model and the languages' thresholds.
+    """Fit on a bounded sample of ``labelled(doc_id, text, lang, toxic)``: the model and the languages' thresholds.
 
-    About ``rows_per_class`` texts of each class are drawn by hash among those
-    of up to ``most_chars`` characters.  A fifth of them sets the thresholds.
+    About ``rows_per_class`` texts of each class, and at most four fifths of
+    them, are drawn by hash among those of up to ``most_chars`` characters.  All
+    other labelled texts, of any length, set the thresholds.
     """
-    usable = labelled.where("toxic in (0, 1)").where(F.length(F.coalesce("text", F.lit(""))) <= most_chars)
-    counts = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    chance = F.lit(0.0)
-    for label, count in counts.items():
-        chance = F.when(F.col("toxic") == label, min(1.0, rows_per_class / count)).otherwise(chance)
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < chance * 1_000_003)
-    rows = sorted(map_rows(drawn.select(F.col("text").cast("string"), F.col("lang").cast("string"), F.col("toxic").cast("int")),
-                           "words binary, lang string, toxic int", _encode).collect(), key=lambda r: (zlib.crc32(r.words), r.lang or ""))
-    texts = [np.frombuffer(r.words, "<i4").reshape(-1, FEATURES) for r in rows]
-    labels, judging = np.array([r.toxic for r in rows]), len(rows) // 5
+    labelled = labelled.where("toxic in (0, 1)").select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"), F.col("toxic").cast("int"))
+    short = F.length(F.coalesce("text", F.lit(""))) <= most_chars
+    counts = {r.toxic: r for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("all"), F.count_if(short).alias("short")).collect()}
+    chances = {label: min(MOST_FITTED, rows_per_class / max(1, r.short)) for label, r in counts.items()}
+    drawn = short & in_sample(chances)
+    rows = sorted(map_rows(labelled.where(drawn).select("text", "toxic"), "words binary, toxic int", _encode).collect(), key=lambda r: (zlib.crc32(r.words), r.toxic))
     model = ToxicityModel()
-    model.fit(texts[judging:], labels[judging:])
+    model.fit([np.frombuffer(r.words, "<i4").reshape(-1, FEATURES) for r in rows], np.array([r.toxic for r in rows]))
     if len(counts) == 2:
         # The sample has more toxic texts than the table; scores should speak of the table.
-        share = {label: count / min(count, rows_per_class) for label, count in counts.items()}
-        model.offset += np.float32(np.log(share[1] / share[0]))
-    scores = []
-    for text in texts[:judging]:
-        vectors = model._padded(model.words[text].mean(axis=1))
-        top = [sum(vectors[k : len(vectors) - w + 1 + k] @ f[k] for k in range(w)).max(axis=0) for w, f in model.filters.items()]
-        scores.append(float(1 / (1 + np.exp(-np.clip(np.maximum(np.concatenate(top) + model.bias, 0) @ model.out + model.offset[0], -30, 30)))))
-    return model, language_thresholds([r.lang for r in rows[:judging]], scores, labels[:judging].tolist())
+        model.offset += np.float32(np.log(chances[0] / chances[1]))
+    judged = map_rows(labelled.where(~drawn).select("text", "lang", "toxic"), "lang string, toxic int, bin int", _score_bins(model))
+    bins = judged.groupBy("lang", "toxic", "bin").count().collect()
+    # The rest has fewer toxic texts than the table, so each of them weighs more.
+    weights = tuple(counts[y]["all"] / max(1, sum(r["count"] for r in bins if r.toxic == y)) if y in counts else 1 for y in (0, 1))
+    scores = [float(1 / (1 + np.exp(-(r.bin + 0.5) / BINS))) for r in bins]
+    return model, language_thresholds([r.lang for r in bins], scores, [r.toxic for r in bins], [r["count"] for r in bins], weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, thresholds: dict[str | None, float]) -> DataFrame:

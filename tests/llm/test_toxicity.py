@@ -45,3 +45,12 @@ def test_thresholds_need_enough_toxic_texts():
     scores = [0.1, 0.2, 0.3, 0.4, 0.9]
     assert language_thresholds(["a"] * 5, scores, [0, 0, 1, 1, 1], least=3) == {"a": 0.25}
     assert language_thresholds(["a"] * 5, scores, [0, 0, 1, 1, 1], least=4) == {}
+
+
+def test_equal_scores_stay_on_one_side():
+    assert language_thresholds(["a"] * 4, [0.8, 0.5, 0.5, 0.1], [1, 1, 0, 0], [30, 10, 90, 50]) == {"a": 0.65}
+
+
+def test_texts_outside_the_fitting_sample_set_the_thresholds(spark):
+    rows = spark.createDataFrame(made_up_rows(900, 4), "doc_id long, text string, lang string, toxic int")
+    assert set(train(rows, rows_per_class=60)[1]) == {"x", "y"}
