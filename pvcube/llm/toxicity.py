@@ -176,11 +176,11 @@ def _score_bins(model: ToxicityModel):
 
 
 def in_sample(chances: dict[int, float]) -> F.Column:
-    """Whether a row is drawn, by hash, with the chance of its label."""
+    """Whether a row is drawn, by hash, with the chance of its label; copies of a text are drawn one by one."""
     chance = F.lit(0.0)
     for label, share in chances.items():
         chance = F.when(F.col("toxic") == label, share).otherwise(chance)
-    return F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < chance * 1_000_003
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < chance * 1_000_003
 
 
 def train(labelled: DataFrame, rows_per_class: int = 2_000, most_chars: int = 50_000) -> tuple[ToxicityModel, dict[str | None, float]]:

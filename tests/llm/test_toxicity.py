@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from pvcube.llm.toxicity import ToxicityModel, ToxicityScorer, language_thresholds, score_toxicity, train
+from pvcube.llm.toxicity import ToxicityModel, ToxicityScorer, in_sample, language_thresholds, score_toxicity, train
 
 
 def made_up_rows(count, seed):
@@ -54,3 +54,8 @@ def test_equal_scores_stay_on_one_side():
 def test_texts_outside_the_fitting_sample_set_the_thresholds(spark):
     rows = spark.createDataFrame(made_up_rows(900, 4), "doc_id long, text string, lang string, toxic int")
     assert set(train(rows, rows_per_class=60)[1]) == {"x", "y"}
+
+
+def test_copies_of_a_text_keep_the_sample_size(spark):
+    copies = spark.range(5000).selectExpr("id as doc_id", "'one text' as text", "0 as toxic")
+    assert 400 < copies.where(in_sample({0: 0.1})).count() < 600
