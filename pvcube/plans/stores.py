@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +15,12 @@ from pvcube.sources.cube_store import read_cube_archives, write_cube
 from pvcube.sources.tables import read_table
 
 
-def export_cube(spark: SparkSession, folder: str, provider: str = "gfs", output_path: str | None = None,
+def export_cube(spark: SparkSession, folder: str, provider: str | None = None, output_path: str | None = None,
                 chunks: dict[str, int] | None = None, level: int = 5) -> DataFrame:
-    """Write one provider's cells (one delivery per field) as a chunked store with consolidated metadata.
+    """Write a provider's cells (one delivery per field) as a chunked store with consolidated metadata.
+
+    Without ``provider``, each provider's cells go to a store of their own,
+    ``<provider>.zarr`` below the path, as their grids differ.
 
     ``chunks`` maps ``init_time``, ``step_minutes``, ``latitude`` and
     ``longitude`` to chunk lengths (``-1`` for the whole axis); by default one
@@ -23,7 +29,12 @@ def export_cube(spark: SparkSession, folder: str, provider: str = "gfs", output_
     the shared checkpoint folder.  Returns one row per written chunk, with the
     store path.
     """
-    path = output_path or scratch_folder(spark, f"cube-{provider}")
+    path = output_path or scratch_folder(spark, f"cube-{provider or 'all'}")
+    if provider is None:
+        names = read_table(spark, folder, "grid_fields").where("provider is not null").select("provider").distinct().orderBy("provider").collect()
+        if not names:
+            raise ValueError("no provider has cells to export")
+        return reduce(DataFrame.unionByName, [export_cube(spark, folder, r.provider, f"{path}/{quote(r.provider, safe='')}.zarr", chunks, level) for r in names])
     raw = read_table(spark, folder, "grid_fields").where(F.col("provider") == provider)
     cells = forecast_cells(raw, read_table(spark, folder, "landed_files"))
     report = write_cube(cells, path, chunks, level, axes_from=raw.select("init_time", "step_minutes", "latitude", "longitude"),
