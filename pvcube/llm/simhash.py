@@ -1,11 +1,10 @@
-"""Near-duplicates by SimHash fingerprints, found with multi-index hashing.
+"""Near-duplicates by SimHash fingerprints, found through their Hamming balls.
 
-A fingerprint has two segments of 32 bits.  The index of a segment holds the
-fingerprint with that segment moved to every member of its Hamming ball of
-radius one.  Two fingerprints differ in at most two bits exactly when they meet
-under one such key.  As a key has at most 65 fingerprints, linking the
-neighbours in its sorted list links them all without forming every pair, and
-each link's whole distance is verified.
+The index holds each fingerprint under itself and under every number that
+differs from it in one of its 64 bits.  Two fingerprints differ in at most two
+bits exactly when they meet under one such key.  As a key has at most 65
+fingerprints, linking the neighbours in its sorted list links them all without
+forming every pair.
 """
 
 from __future__ import annotations
