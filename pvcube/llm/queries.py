@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvcube.llm.exact_dedup import exact_duplicates
+from pvcube.llm.language_id import identify_languages, learn_languages
 from pvcube.llm.language_model import score_texts
 from pvcube.llm.line_dedup import drop_repeated_lines
 from pvcube.llm.mixing import mix_sources
@@ -16,6 +17,7 @@ from pvcube.llm.simhash import near_duplicates
 from pvcube.llm.tables import documents
 from pvcube.llm.token_files import read_token_files, write_token_files
 from pvcube.llm.toxicity import score_toxicity, train
+from pvcube.llm.whitening import whiten
 from pvcube.session import scratch_folder
 from pvcube.sources.tables import read_table
 
@@ -80,3 +82,15 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and spans of each document that repeat elsewhere, and the digest of the rest."""
     found = drop_repeated_passages(documents(spark, folder))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a fifth of the documents is never learned from."""
+    docs = documents(spark, folder)
+    found = identify_languages(docs, learn_languages(docs.where(~_held_out(5))))
+    return found.select("doc_id", _held_out(5).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the four leading principal components, scaled to variance one."""
+    return whiten(read_table(spark, folder, "embeddings"))
