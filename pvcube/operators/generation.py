@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pvcube.functions.times import add_minutes, as_timestamp_ntz, ceil_to_minutes, parse_iso_utc
 
 READING_COLUMNS = ["gsp_id", "datetime_gmt", "generation_mw", "capacity_mwp", "installedcapacity_mwp", "updated_gmt"]
+
+
 def _earliest() -> Column:
     return F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -48,6 +50,25 @@ def latest_revision(readings: DataFrame, keys=("gsp_id", "datetime_gmt")) -> Dat
     )
 
 
+def known_at(requests: DataFrame, readings: DataFrame, known_by: str = "t0") -> DataFrame:
+    """Each requested period's reading as it was known at a given time.
+
+    A request names a period (``gsp_id``, ``datetime_gmt``) and a time
+    ``known_by``; it takes the latest revision published up to then, so later
+    revisions never change it.  Readings without a readable publication time
+    count as unpublished.  Distinct requests with a published reading come back
+    with ``generation_mw`` and ``capacity_mwp``; the rest give no row.  The join
+    runs on the period, which has a few revisions at most.
+    """
+    published = readings.select(
+        "gsp_id", "datetime_gmt", parse_iso_utc("updated_gmt").alias("_updated"), "generation_mw", "capacity_mwp",
+        "installedcapacity_mwp")
+    known = requests.join(published, ["gsp_id", "datetime_gmt"]).where(F.col("_updated") <= F.col(known_by))
+    best = known.groupBy(*requests.columns).agg(F.max(_revision_order(F.col("_updated"))).alias("b"))
+    return best.select(*requests.columns, F.when(F.col("b.g_known"), F.col("b.g")).alias("generation_mw"),
+                       F.col("b.c").alias("capacity_mwp"))
+
+
 def newest_reading(readings: DataFrame) -> DataFrame:
     """Per GSP, the reading of the newest period (its latest revision)."""
     upd = parse_iso_utc("updated_gmt")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -73,3 +73,10 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run of a job."""
     return os.path.join(shared_folder(spark), f"pvcube-{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write a table that several parts of a job read to shared storage and read it back, so it is computed once."""
+    path = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
