@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pvcube.functions.times import add_minutes
+from pvcube.operators.generation import known_at, latest_revision
 from pvcube.settings import QUANTILES
 
 
@@ -65,6 +66,36 @@ def score(forecasts: DataFrame, clean: DataFrame, median_index: int = 3) -> Data
     )
 
 
+def skill(errors: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean absolute errors of ``forecast`` and ``baseline`` against ``truth`` over the same rows, and the forecast's skill."""
+    known = errors.where("forecast is not null and baseline is not null and truth is not null")
+    scored = known.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("forecast") - F.col("truth"))).alias("mae_forecast"),
+        F.avg(F.abs(F.col("baseline") - F.col("truth"))).alias("mae_baseline"))
+    return scored.withColumn("skill", 1 - F.try_divide("mae_forecast", "mae_baseline"))
+
+
+def with_truth_and_yesterday(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Adds ``truth``, generation at ``time`` by its latest revision, and ``baseline``, that of 24 hours earlier as known at ``t0``."""
+    truth = latest_revision(readings).select("gsp_id", F.col("datetime_gmt").alias("time"), F.col("generation_mw").alias("truth"))
+    asked = forecasts.select("gsp_id", "t0", add_minutes("time", -1440).alias("datetime_gmt")).distinct()
+    yesterday = known_at(asked, readings).select(
+        "gsp_id", "t0", add_minutes("datetime_gmt", 1440).alias("time"), F.col("generation_mw").alias("baseline"))
+    return forecasts.join(truth, ["gsp_id", "time"], "left").join(yesterday, ["gsp_id", "t0", "time"], "left")
+
+
+def against_yesterday(forecasts: DataFrame, readings: DataFrame, median_index: int = 3) -> DataFrame:
+    """Errors of the median forecasts and of yesterday's generation per horizon.
+
+    Equal forecast rows count once.  What was published after a forecast's
+    ``t0`` never enters its baseline.
+    """
+    rows = forecasts.select("gsp_id", "t0", "horizon_minutes", "quantile_mw").distinct().select(
+        "gsp_id", "t0", "horizon_minutes", add_minutes("t0", "horizon_minutes").alias("time"),
+        F.get("quantile_mw", F.lit(median_index)).cast("double").alias("forecast"))
+    return skill(with_truth_and_yesterday(rows, readings), ["horizon_minutes"])
+
+
 def validate_quantiles(forecasts: DataFrame, expected_length: int = len(QUANTILES)) -> DataFrame:
     """Per (gsp_id, t0, horizon): repeated rows and lists that are incomplete, negative or out of order.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pvcube.functions.fields import field_metadata, matching_fields
 from pvcube.functions.times import as_timestamp_ntz, is_date_only
-from pvcube.operators.cells import nan_to_null
+from pvcube.operators.cells import landed_tile, nan_to_null
 from pvcube.operators.joins import broadcast_bounded
 
 GRID_COLUMNS = ["file_id", "provider", "init_time", "step_minutes", "latitude", "longitude", "channel", "value"]
@@ -185,25 +185,22 @@ def merge_strict(rows: DataFrame, keys: list[str], channels) -> tuple[DataFrame,
     return wide.select(*cell_key, *channels), conflicts
 
 
-def delivery_conflicts(grid: DataFrame) -> DataFrame:
-    """Fields delivered more than once, with the count of cells whose deliveries disagree."""
-    field = ["provider", "init_time", "step_minutes", "channel"]
-    v = nan_to_null("value")
-    per_cell = grid.select(*field, "latitude", "longitude", v.alias("v")).groupBy(
-        *field, "latitude", "longitude"
-    ).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    cells = per_cell.groupBy(*field).agg(
-        F.count(F.lit(1)).alias("n_cells"),
-        F.count_if(F.col("lo") != F.col("hi")).alias("n_cells_differ"),
-    )
-    deliveries = grid.select("file_id", *field).distinct().groupBy(*field).agg(
-        F.count(F.lit(1)).alias("n_deliveries")
-    )
-    return (
-        deliveries.where("n_deliveries >= 2")
-        .join(cells, field, "inner")
-        .select(*field, "n_deliveries", "n_cells", "n_cells_differ")
-    )
+def delivery_conflicts(grid: DataFrame, landed: DataFrame) -> DataFrame:
+    """Field tiles delivered more than once, with the count of cells whose deliveries disagree.
+
+    A field arrives as one file per tile, so several tiles of one field are not
+    repeated deliveries.  Files are counted first: only cells of repeated
+    deliveries are compared.
+    """
+    field = ["provider", "init_time", "step_minutes", "channel", "tile"]
+    tiles = landed.select("file_id", landed_tile("path").alias("tile"))
+    files = grid.select("file_id", *field[:-1]).distinct().join(tiles, "file_id", "left")
+    repeated = files.groupBy(*field).agg(F.count(F.lit(1)).alias("n_deliveries"), F.collect_set("file_id").alias("files")).where("n_deliveries >= 2")
+    cells = grid.select("file_id", "latitude", "longitude", nan_to_null("value").alias("v")).join(
+        repeated.select(*field, "n_deliveries", F.explode("files").alias("file_id")), "file_id")
+    per_cell = cells.groupBy(*field, "n_deliveries", "latitude", "longitude").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    return per_cell.groupBy(*field, "n_deliveries").agg(
+        F.count(F.lit(1)).alias("n_cells"), F.count_if(F.col("lo") != F.col("hi")).alias("n_cells_differ"))
 
 
 def interpolate_time(cells: DataFrame) -> DataFrame:

@@ -133,8 +133,8 @@ def merge_regional_run(spark: SparkSession, folder: str, quarantine_path: str |
 
 
 def delivery_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Fields delivered more than once and their count of disagreeing cells."""
-    return ops.delivery_conflicts(read_table(spark, folder, "grid_fields"))
+    """Field tiles delivered more than once and their count of disagreeing cells."""
+    return ops.delivery_conflicts(read_table(spark, folder, "grid_fields"), read_table(spark, folder, "landed_files"))
 
 
 def interpolate_time(spark: SparkSession, folder: str, channels=None) -> DataFrame:

@@ -1,9 +1,2 @@
--- Global runs labelled train, or val on the last two days.
-WITH t AS (
-    SELECT DISTINCT init_time AS t0 FROM grid_fields WHERE provider = 'gfs'
-), cut AS (
-    SELECT CAST(CAST(max(t0) AS DATE) - INTERVAL 1 DAY AS TIMESTAMP) AS c FROM t
-), labelled AS (
-    SELECT t0, CASE WHEN t0 < c THEN 'train' ELSE 'val' END AS split FROM t, cut
-)
-SELECT t0, split FROM labelled
+-- Without bounds, every global run is a training time.
+SELECT DISTINCT init_time AS t0, 'train' AS split FROM grid_fields WHERE provider = 'gfs'

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "landed_files", "ingest_log", "grid_fields", "gsp_locations", "pv_readings",
-    "pv_forecasts", "channel_stats", "index_pages",
+    "pv_forecasts", "channel_stats", "index_pages", "uk_cube", "projected_fields", "projected_cells", "sites", "site_readings",
 )
 
 

@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ("landed_files", "ingest_log", "grid_fields", "gsp_locations", "pv_readings",
-          "pv_forecasts", "channel_stats", "index_pages")
+          "pv_forecasts", "channel_stats", "index_pages", "uk_cube", "projected_fields", "projected_cells",
+          "sites", "site_readings")
 
 
 def duckdb_rows(folder: str, sql: str):
