@@ -121,15 +121,17 @@ def merge_regional_run(spark: SparkSession, folder: str, quarantine_path: str |
 
     Runs whose repeated values disagree are left out and written to
     ``quarantine_path`` with their count of disagreeing cells.  Clean runs are
-    written to ``output_path``, partitioned by run.  Both default to new
-    folders on shared storage.
+    written to ``output_path``, partitioned by the run's date; a date's rows are
+    gathered first, and split only where they are too many for one task.  Both
+    default to new folders on shared storage.
     """
     rows = read_table(spark, folder, "grid_fields").where(F.col("provider") == "icon_eu")
     wide, conflicts = ops.merge_strict(rows, ["init_time", "step_minutes", "latitude", "longitude"], ICON_EU_CHANNELS)
     conflicts.write.mode("overwrite").parquet(quarantine_path or scratch_folder(spark, "conflicting-runs"))
     output_path = output_path or scratch_folder(spark, "regional-runs")
-    wide.write.mode("overwrite").partitionBy("init_time").parquet(output_path)
-    return spark.read.schema(wide.schema).parquet(output_path).select(wide.columns)
+    dated = wide.withColumn("run_date", F.to_date("init_time")).hint("rebalance", "run_date")
+    dated.write.mode("overwrite").partitionBy("run_date").parquet(output_path)
+    return spark.read.schema(dated.schema).parquet(output_path).select(wide.columns)
 
 
 def delivery_conflicts(spark: SparkSession, folder: str) -> DataFrame:

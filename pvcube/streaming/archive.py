@@ -1,9 +1,10 @@
 """Incremental archiving of forecast runs as landed-file records arrive.
 
-Each micro-batch of new landed-file rows is recorded (keyed by batch id, so a
-replayed batch overwrites rather than duplicates), then every run it touches
-is rebuilt from all of that run's deliveries seen so far: each
-(channel, step) from its earliest-landed delivery.  Rebuilding a run replaces
+Each micro-batch of new landed-file rows is recorded by batch and date of the
+run, so a replayed batch overwrites rather than duplicates.  Then every run it
+touches is rebuilt from all of that run's deliveries seen so far, each
+(channel, step) from its earliest-landed delivery.  Only the records and the
+decoded cells of those runs are read.  Rebuilding a run replaces
 its archive partition (dynamic overwrite), so late and re-delivered files
 are folded in and a replay changes nothing.  Progress lives in the
 streaming checkpoint; stopping and restarting gives the same archive.
@@ -23,6 +24,15 @@ from pvcube.sources.tables import read_table, stream_source
 LANDED_SCHEMA = "file_id bigint, path string, size_bytes bigint, etag string, landed_at timestamp_ntz"
 
 
+def of_runs(runs: list) -> F.Column:
+    """Whether a row belongs to one of ``runs`` (provider, init_time); both columns are compared with plain values, which reach the scan."""
+    found = F.lit(False)
+    for provider in sorted({r.provider for r in runs}):
+        times = sorted(r.init_time for r in runs if r.provider == provider)
+        found = found | ((F.col("provider") == provider) & F.col("init_time").isin(*[F.lit(t).cast("timestamp_ntz") for t in times]))
+    return found
+
+
 def run(spark: SparkSession, landing: str, grid: DataFrame, root: str, checkpoint: str,
         file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive every landed-file record available under ``landing``; return the per-run report."""
@@ -33,20 +43,22 @@ def run(spark: SparkSession, landing: str, grid: DataFrame, root: str, checkpoin
     seen_path = arc.tier_path(root, "_landed_seen")
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        run = path_columns("path")
+        named = batch.select("*", run["provider"].alias("provider"), run["init_time"].alias("init_time")).where("provider is not null")
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(seen_path)
+            named.withColumn("batch_id", F.lit(batch_id)).withColumn("run_date", F.to_date("init_time"))
+            .repartition("run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "run_date").parquet(seen_path)
         )
-        seen = spark.read.parquet(seen_path).drop("batch_id").dropDuplicates(["file_id"])
-        cols = path_columns("path")
-        touched = batch.select(cols["provider"].alias("provider"), cols["init_time"].alias("init_time")).where(
-            F.col("provider").isNotNull()
-        ).distinct()
-        archive_deliveries(spark, seen, grid, spark.createDataFrame([], "file_id bigint"), root,
-                           overwrite=True, runs=touched)
+        # One row per run, four a day for each provider, so the list is short.
+        touched = named.select("provider", "init_time").distinct().collect()
+        if not touched:
+            return
+        in_runs = of_runs(touched)
+        dates = F.col("run_date").isin(*{r.init_time.date() for r in touched})
+        seen = spark.read.parquet(seen_path).where(dates & in_runs).select(*batch.columns).dropDuplicates(["file_id"])
+        archive_deliveries(spark, seen, grid.where(in_runs), spark.createDataFrame([], "file_id bigint"), root,
+                           overwrite=True, attempt=f"batch-{batch_id}")
 
     query = (
         landed_stream.writeStream.foreachBatch(rebuild)
