@@ -179,6 +179,8 @@ def _count(size: int):
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip((words, tokens, counts), kinds.values())], names=list(kinds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that encoded texts before needs its remembered words no more.
+        encoder.cache_clear()
         words, tokens = Counter(), np.zeros(size, np.int64)
         for batch in slices(batches):
             for text in text_bytes(batch.column(0)):
@@ -286,8 +288,10 @@ def score_texts(docs: DataFrame, learn: Column, vocabulary: str, passes: int = 2
     no white space but what separates them.
 
     The attention weights are fitted in ``passes`` passes over all training
-    documents, and all counts cover them too.  The ``frequent_words`` most
-    frequent counts travel to the tasks, all others are joined.
+    documents, and all counts cover them too.  A fitting task gets two million
+    subwords or more, so the number of weight copies that are averaged follows
+    the size of the corpus.  The ``frequent_words`` most frequent counts travel
+    to the tasks, all others are joined.  An empty table gives no rows.
     """
     size = encoder(vocabulary).size
     texts = docs.select(doc_key(), learn.alias("learned"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

@@ -16,7 +16,7 @@ from pvcube.llm.quality import quality_rules
 from pvcube.llm.simhash import near_duplicates
 from pvcube.llm.tables import documents
 from pvcube.llm.token_files import read_token_files, write_token_files
-from pvcube.llm.toxicity import score_toxicity, train
+from pvcube.llm.toxicity import judge_toxicity
 from pvcube.llm.whitening import whiten
 from pvcube.session import scratch_folder
 from pvcube.sources.tables import read_table
@@ -34,10 +34,8 @@ def _held_out(folds: int) -> F.Column:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document; a fifth of the labelled ones never trains the model."""
-    docs = documents(spark, folder)
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model, thresholds = train(docs.join(labels, "doc_id").where(~_held_out(5)))
-    scored = score_toxicity(docs, model, thresholds)
+    labels = read_table(spark, folder, "labels").where(~_held_out(5))
+    scored = judge_toxicity(documents(spark, folder), labels)
     return scored.select("doc_id", _held_out(5).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")
 
 

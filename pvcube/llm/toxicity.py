@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvcube.llm.tables import map_rows, text_bytes
+from pvcube.llm.tables import map_rows, saved, small_side, text_bytes
 
 HASHES, SIZE, FILTERS, WIDTHS = 1 << 15, 16, 8, (1, 2, 3)
 FEATURES = 4
@@ -162,68 +162,79 @@ def _encode(batch: pa.RecordBatch) -> dict[str, list]:
     return {"words": texts, "toxic": batch.column(1)}
 
 
-def _score_bins(model: ToxicityModel):
-    """Label, language and binned log-odds of each text."""
-    scorer = []
-
-    def run(batch: pa.RecordBatch) -> dict[str, list]:
-        if not scorer:
-            scorer.append(ToxicityScorer(model))
-        scores = np.array([scorer[0].score(t) for t in text_bytes(batch.column(0))])
-        return {"lang": batch.column(1), "toxic": batch.column(2), "bin": np.floor(np.log(scores / (1 - scores)) * BINS).astype(int)}
-
-    return run
-
-
 def in_sample(chances: dict[int, float]) -> F.Column:
-    """Whether a row is drawn, by hash, with the chance of its label; copies of a text are drawn one by one."""
+    """Whether a labelled row is drawn, by hash of its id, with the chance of its label."""
     chance = F.lit(0.0)
     for label, share in chances.items():
         chance = F.when(F.col("toxic") == label, share).otherwise(chance)
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < chance * 1_000_003
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < chance * 1_000_003
+
+
+def draw_sample(labels: DataFrame, rows_per_class: int = 2_000) -> tuple[dict[int, int], dict[int, float]]:
+    """Rows of each label in ``labels(doc_id, toxic)``, and the chance of each to be fitted on."""
+    counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    return counts, {label: min(MOST_FITTED, rows_per_class / n) for label, n in counts.items()}
 
 
-def train(labelled: DataFrame, rows_per_class: int = 2_000, most_chars: int = 50_000) -> tuple[ToxicityModel, dict[str | None, float]]:
-    """Fit on a bounded sample of ``labelled(doc_id, text, lang, toxic)``: the model and the languages' thresholds.
+def fit(docs: DataFrame, labels: DataFrame, chances: dict[int, float]) -> ToxicityModel:
+    """A model of the drawn labels' whole texts.
 
-    About ``rows_per_class`` texts of each class, and at most four fifths of
-    them, are drawn by hash among those of up to ``most_chars`` characters.  All
-    other labelled texts, of any length, set the thresholds.
+    The ids are drawn first, so of ``docs`` only these few texts are gathered.
     """
-    labelled = labelled.where("toxic in (0, 1)").select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"), F.col("toxic").cast("int"))
-    short = F.length(F.coalesce("text", F.lit(""))) <= most_chars
-    counts = {r.toxic: r for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("all"), F.count_if(short).alias("short")).collect()}
-    chances = {label: min(MOST_FITTED, rows_per_class / max(1, r.short)) for label, r in counts.items()}
-    drawn = short & in_sample(chances)
-    rows = sorted(map_rows(labelled.where(drawn).select("text", "toxic"), "words binary, toxic int", _encode).collect(), key=lambda r: (zlib.crc32(r.words), r.toxic))
+    drawn = small_side(saved(labels.where(in_sample(chances)), "drawn-labels"))
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(drawn, "doc_id").select("text", "toxic")
+    rows = sorted(map_rows(texts, "words binary, toxic int", _encode).collect(), key=lambda r: (zlib.crc32(r.words), r.toxic))
     model = ToxicityModel()
     model.fit([np.frombuffer(r.words, "<i4").reshape(-1, FEATURES) for r in rows], np.array([r.toxic for r in rows]))
-    if len(counts) == 2:
+    if len(chances) == 2:
         # The sample has more toxic texts than the table; scores should speak of the table.
         model.offset += np.float32(np.log(chances[0] / chances[1]))
-    judged = map_rows(labelled.where(~drawn).select("text", "lang", "toxic"), "lang string, toxic int, bin int", _score_bins(model))
-    bins = judged.groupBy("lang", "toxic", "bin").count().collect()
-    # The rest has fewer toxic texts than the table, so each of them weighs more.
-    weights = tuple(counts[y]["all"] / max(1, sum(r["count"] for r in bins if r.toxic == y)) if y in counts else 1 for y in (0, 1))
-    scores = [float(1 / (1 + np.exp(-(r.bin + 0.5) / BINS))) for r in bins]
-    return model, language_thresholds([r.lang for r in bins], scores, [r.toxic for r in bins], [r["count"] for r in bins], weights)
-
+    return model
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, thresholds: dict[str | None, float]) -> DataFrame:
-    """Score every whole text.
 
-    One row per row of ``docs``: ``doc_id``, ``score`` (0 to 1, from the text
-    alone; null is an empty text) and ``toxic``, whether the score reaches the
-    threshold of the document's ``lang`` (0.5 for languages without one).
-    """
+def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id``, ``lang`` and ``score`` of every whole text."""
     scorer = []
 
     def run(batch: pa.RecordBatch) -> dict[str, list]:
         if not scorer:
             scorer.append(ToxicityScorer(model))
-        scores = [scorer[0].score(t) for t in text_bytes(batch.column(1))]
-        toxic = [s >= thresholds.get(lang, 0.5) for s, lang in zip(scores, batch.column(2).to_pylist())]
-        return {"doc_id": batch.column(0), "score": scores, "toxic": toxic}
+        return {"doc_id": batch.column(0), "lang": batch.column(1), "score": [scorer[0].score(t) for t in text_bytes(batch.column(2))]}
+
+    return map_rows(docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string")),
+                    "doc_id long, lang string, score double", run)
+
+
+def calibrate(scored: DataFrame, labels: DataFrame, counts: dict[int, int], chances: dict[int, float]) -> dict[str | None, float]:
+    """The languages' thresholds, from the scores of all labelled texts that the model was not fitted on."""
+    score = F.greatest(F.least("score", F.lit(1 - 1e-12)), F.lit(1e-12))
+    place = F.floor(F.log(score / (1 - score)) * BINS).alias("bin")
+    judged = scored.join(labels.where(~in_sample(chances)), "doc_id").groupBy("lang", "toxic", place).count().collect()
+    # The rest has fewer toxic texts than the table, so each of them weighs more.
+    weights = tuple(counts.get(y, 0) / max(1, sum(r["count"] for r in judged if r.toxic == y)) for y in (0, 1))
+    scores = [float(1 / (1 + np.exp(-(r.bin + 0.5) / BINS))) for r in judged]
+    return language_thresholds([r.lang for r in judged], scores, [r.toxic for r in judged], [r["count"] for r in judged], weights)
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")),
-                    "doc_id long, score double, toxic boolean", run)
+
+def judge_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 2_000) -> DataFrame:
+    """Learn toxicity from ``labels(doc_id, toxic)`` and score every whole text of ``docs``.
+
+    The model is fitted on about ``rows_per_class`` texts of each label, and at
+    most four fifths of them, drawn by hash.  Every text is then scored once, and
+    the scores of all other labelled texts set a threshold for each language.
+    Labels other than 0 and 1 are ignored.
+
+    One row per row of ``docs``: ``doc_id``, ``score`` (0 to 1, from the text
+    alone; null is an empty text) and ``toxic``, whether the score reaches the
+    threshold of the document's ``lang`` (0.5 for languages without one).  An
+    empty table gives no rows; without labels every text has the same kind of
+    score, that of an unfitted model.
+    """
+    labels = saved(labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")), "toxicity-labels")
+    counts, chances = draw_sample(labels, rows_per_class)
+    scored = saved(score_texts(docs, fit(docs, labels, chances)), "toxicity-scores")
+    thresholds = calibrate(scored, labels, counts, chances)
+    least = F.lit(0.5)
+    for lang, threshold in thresholds.items():
+        least = F.when(F.col("lang").eqNullSafe(F.lit(lang)), threshold).otherwise(least)
+    return scored.select("doc_id", "score", (F.col("score") >= least).alias("toxic"))

@@ -2,7 +2,8 @@ import random
 
 import numpy as np
 
-from pvcube.llm.toxicity import ToxicityModel, ToxicityScorer, in_sample, language_thresholds, score_toxicity, train
+from pvcube.llm.toxicity import (ToxicityModel, ToxicityScorer, calibrate, draw_sample, fit, in_sample, judge_toxicity,
+                                     language_thresholds, score_texts)
 
 
 def made_up_rows(count, seed):
@@ -18,19 +19,19 @@ def made_up_rows(count, seed):
     return rows
 
 
+DOCS, LABELS = "doc_id long, text string, lang string, toxic int", "doc_id long, toxic int"
+
+
 def test_unseen_texts_are_told_apart(spark):
-    schema = "doc_id long, text string, lang string, toxic int"
-    model, thresholds = train(spark.createDataFrame(made_up_rows(900, 1), schema))
-    assert set(thresholds) == {"x", "y"}
-    fresh = made_up_rows(300, 2)
-    odd = [(1000, None, None, None), (1001, "", "x", None), (None, "zwok " * 5000, "x", 1), (5, fresh[5][1], "y", None)]
-    found = score_toxicity(spark.createDataFrame(fresh + odd, schema), model, thresholds).collect()
-    assert len(found) == len(fresh) + len(odd)
-    right = sum((r.score >= 0.5) == bool(row[3]) for r, row in zip(sorted(found[:300]), fresh))
-    assert right >= 285
+    known, fresh = made_up_rows(900, 1), [(i + 2000, *rest) for i, *rest in made_up_rows(300, 2)]
+    odd = [(1000, None, None, None), (1001, "", "x", None), (None, "zwok " * 5000, "x", 1), (2005, fresh[5][1], "y", None)]
+    labels = spark.createDataFrame([(i, toxic) for i, _, _, toxic in known] + [(7, None), (8, 2), (None, 1), (99_999, 1)], LABELS)
+    found = judge_toxicity(spark.createDataFrame(known + fresh + odd, DOCS), labels).collect()
+    assert len(found) == len(known) + len(fresh) + len(odd)
     by_id = {r.doc_id: r for r in found}
+    assert sum((by_id[i].score >= 0.5) == bool(toxic) for i, _, _, toxic in fresh) >= 285
     assert by_id[1000].score == by_id[1001].score < 0.5 < by_id[None].score and by_id[None].toxic
-    assert score_toxicity(spark.createDataFrame([], schema), model, thresholds).collect() == []
+    assert judge_toxicity(spark.createDataFrame([], DOCS), labels).collect() == []
 
 
 def test_blocks_do_not_change_a_score(monkeypatch):
@@ -52,10 +53,22 @@ def test_equal_scores_stay_on_one_side():
 
 
 def test_texts_outside_the_fitting_sample_set_the_thresholds(spark):
-    rows = spark.createDataFrame(made_up_rows(900, 4), "doc_id long, text string, lang string, toxic int")
-    assert set(train(rows, rows_per_class=60)[1]) == {"x", "y"}
+    rows = spark.createDataFrame(made_up_rows(900, 4), DOCS)
+    labels = rows.select("doc_id", "toxic")
+    counts, chances = draw_sample(labels, rows_per_class=60)
+    scored = score_texts(rows, fit(rows, labels, chances))
+    assert set(calibrate(scored, labels, counts, chances)) == {"x", "y"}
 
 
 def test_copies_of_a_text_keep_the_sample_size(spark):
     copies = spark.range(5000).selectExpr("id as doc_id", "'one text' as text", "0 as toxic")
     assert 400 < copies.where(in_sample({0: 0.1})).count() < 600
+
+
+def test_long_texts_are_learned_from_whole(spark):
+    """Made-up insults that stand only at the very end of long texts."""
+    rows = [(i, f"{text} {'balo ' * 12_000}" + ("zwokish" if toxic else "tu"), "x", toxic) for i, text, _, toxic in made_up_rows(60, 5)]
+    rows = [(i, text.replace("Grüf", "ba").replace("zwok", "ba", text.count("zwok") - toxic), lang, toxic) for i, text, lang, toxic in rows]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = {r.doc_id: r.score for r in judge_toxicity(docs, docs.select("doc_id", "toxic")).collect()}
+    assert sum((found[i] >= 0.5) == bool(toxic) for i, _, _, toxic in rows) >= 55
