@@ -6,14 +6,16 @@ cube method draws these extra copies: it moves the vector of probabilities
 along directions that change neither the words nor the number of documents
 taken, until nearly every probability is 0 or 1.  This flight runs in blocks
 of documents; the two or so left open in each block meet in the next round's
-blocks, and only the last block of a source needs a landing, which rounds its
-open documents to the nearest total.  Large documents fly first, so that the
-open ones are small.
+blocks.  A flight changes a large document's chance least, so the open ones tend
+to be large.  The last block of a source therefore also gets some documents
+that have not flown yet, and its landing rounds the open ones and then changes
+the choice of a few others, large before small, until the total is as near as
+these documents allow.
 """
 
 from __future__ import annotations
 
-import itertools
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from pvcube.llm.tables import doc_id_of, doc_key, map_groups, map_rows, saved, s
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_ROWS = 5_000
+#: Documents of a source with several blocks that wait for its landing, about.
+LANDING_ROWS = 200
 NEAR = 1e-9
 
 
@@ -48,14 +52,15 @@ def fly(sizes: list[float], chances: list[float], draws: np.random.Generator) ->
 
 
 def land(sizes: list[float], chances: list[float]) -> list[float]:
-    """Round the last open chances so that the size taken stays nearest to the expected one."""
-    still = [i for i, p in enumerate(chances) if 0 < p < 1]
-    want = sum(sizes[i] * chances[i] for i in still)
-    best = min(itertools.product((0.0, 1.0), repeat=len(still)), key=lambda x: abs(sum(sizes[i] * v for i, v in zip(still, x)) - want))
-    chances = list(chances)
-    for i, value in zip(still, best):
-        chances[i] = value
-    return chances
+    """Round open chances, then change choices, in the given order, that bring the size taken nearer to the expected one."""
+    taken = [float(p >= 0.5) for p in chances]
+    gap = sum(size * (p - t) for size, p, t in zip(sizes, chances, taken))
+    for i, size in enumerate(sizes):
+        change = size * (1 - 2 * taken[i])
+        if abs(gap - change) < abs(gap):
+            gap -= change
+            taken[i] = 1 - taken[i]
+    return taken
 
 
 def _flight(last: bool, seed: int):
@@ -100,10 +105,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     One row per row of ``docs``: ``doc_id``, ``source``, ``size`` (words; null
     texts have none), ``source_size``, ``target`` of the source, ``copies`` (0
     to ``max_repeats``) and ``taken`` (copies times size).  The same rows give
-    the same mix in every run.  Null is a source of its own.
+    the same mix in every run.  Null is a source of its own, and an empty table
+    gives no rows.
     """
-    counted = map_rows(docs.select(doc_key(), F.col("source").cast("string"), F.col("text").cast("string")), "doc_id long, source string, size long", lambda b: {
-        "doc_id": b.column(0), "source": b.column(1), "size": [len(t.split()) for t in text_bytes(b.column(2))]})
+    counted = map_rows(docs.select(doc_key(), F.col("source").cast("string"), F.col("text").cast("string")), "doc_id long, source string, size long, mark long", lambda b: {
+        "doc_id": b.column(0), "source": b.column(1), "size": [len(t.split()) for t in text_bytes(b.column(2))],
+        "mark": [zlib.crc32(t) for t in text_bytes(b.column(2))]})
     # Rows that repeat an id are told apart by a number of their own, which the saved table fixes.
     sizes = saved(counted.withColumn("row", F.monotonically_increasing_id()), "document-sizes")
     sources = saved(source_targets(sizes, weights, max_repeats), "source-targets")
@@ -111,12 +118,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     known = small_side(sources.withColumn("ratio", ratio).withColumnRenamed("source", "name"))
     planned = sizes.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
-    open_rows = planned.select("row", "source", F.xxhash64(F.lit(seed), "doc_id", "size").alias("turn"), "size",
-                               (F.col("ratio") - F.floor("ratio")).alias("chance"))
+    open_rows = planned.select("row", "source", F.xxhash64(F.lit(seed), "doc_id", "size", "mark").alias("turn"), "size",
+                               (F.col("ratio") - F.floor("ratio")).alias("chance"), "n_docs")
     open_rows, done = open_rows.where(f"chance > {NEAR} and chance < 1 - {NEAR}"), []
     largest = sources.agg(F.max("n_docs")).first()[0] or 0
+    waits = (F.col("n_docs") > block_rows) & (F.pmod("turn", "n_docs") < LANDING_ROWS)
+    waiting, open_rows = open_rows.where(waits).drop("n_docs"), open_rows.where(~waits).drop("n_docs")
     while True:
         blocks = -(-largest // block_rows)
+        if blocks <= 1:
+            open_rows = open_rows.unionByName(waiting)
         spread = open_rows.withColumn("block", F.pmod(F.hash("turn"), F.lit(max(1, blocks))))
         flown = saved(map_groups(spread, ["source", "block"], _flight(blocks <= 1, seed),
                                  "row long, source string, turn long, size long, chance double"), "mix-flight")

@@ -2,8 +2,9 @@
 
 Lines such as menus, notices and licence texts repeat over a host's documents.
 Lines are normalised and hashed, and the distinct documents of a host that hold
-one are counted, where copies of a text are one document.  Lines above the limit are removed, except in the first document
-that holds them, and a document that loses most of its text is rejected.
+one are counted, where copies of a text are one document.  Lines above the limit
+are removed, except in the first document that holds them, and a document that
+loses most of its text is rejected.
 
 Everything is a DataFrame expression, so no text leaves the JVM.
 """
@@ -66,7 +67,9 @@ def quality_rules(docs: DataFrame, min_words: int = 10, max_repeated_percent: in
     One row per row of ``docs``: ``doc_id``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (too
     short or repetitive), ``removed_chars``, ``kept``, ``clean_text`` and the
-    whole row as ``document``.
+    whole row as ``document``.  A null text is an empty one and is rejected as too
+    short.  Rows that share an id are judged each by its own text, and lose the
+    shared lines of all of them.  An empty table gives no rows.
     """
     body = docs.select(doc_key(), F.col("source").cast("string").alias("source"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("body"),
                        F.struct("*").alias("document"))
