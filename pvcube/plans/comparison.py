@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvcube.functions.times import add_minutes
 from pvcube.operators import geo
 from pvcube.operators.cells import forecast_cells
+from pvcube.operators.cube import cube_cells
 from pvcube.operators.joins import broadcast_bounded
 from pvcube.session import saved
+from pvcube.settings import GFS_CHANNELS
 from pvcube.sources.tables import read_table
 
 #: Each quantity's channels in the global and in the regional model; several are summed.
@@ -55,3 +58,19 @@ def compare_providers(spark: SparkSession, folder: str) -> DataFrame:
     difference = F.col("value") - F.col("other")
     return pairs.groupBy("quantity", "step_minutes").agg(
         F.count(F.lit(1)).alias("n"), F.avg(difference).alias("mean_difference"), F.avg(F.abs(difference)).alias("mean_abs_difference"))
+
+
+def weather_error_by_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """How the weather forecast worsens with lead time: older runs against the newest for the same time and place.
+
+    The runs that reach one valid time are few, so they are compared within a
+    group for each channel, cell and time, in which the newest value is the truth.
+    """
+    cells = cube_cells(read_table(spark, folder, "uk_cube")).withColumn("time", add_minutes("init_time", "step_minutes"))
+    values = cells.unpivot(["init_time", "step_minutes", "latitude", "longitude", "time"], list(GFS_CHANNELS), "channel", "value").where("value is not null")
+    runs = values.groupBy("channel", "latitude", "longitude", "time").agg(
+        F.sort_array(F.collect_list(F.struct("init_time", "step_minutes", "value")), asc=False).alias("runs")).where(F.size("runs") > 1)
+    older = runs.select("channel", F.get("runs", F.lit(0))["value"].alias("truth"), F.explode(F.slice("runs", F.lit(2), F.size("runs") - 1)).alias("run"))
+    error = F.col("run.value") - F.col("truth")
+    return older.groupBy("channel", F.col("run.step_minutes").alias("step_minutes")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from pvcube.operators.generation import known_at
 from pvcube.plans.forecast import train_quantile_forecast
 from pvcube.plans.generation import latest_revision_readings
 from pvcube.settings import QUANTILES
@@ -42,4 +45,27 @@ def test_forecast_no_worse_than_climatology(spark, data_root_folder, scratch_dir
     bq = np.array([base.get((g, s), np.zeros(len(QUANTILES))) for g, s in zip(scored.gsp_id, slots)])
     ours = _pinball(scored.y.values, np.array(scored.quantile_mw.tolist()))
     baseline = _pinball(scored.y.values, bq)
-    assert ours <= baseline + 1e-9, (ours, baseline)
+    assert ours <= 0.9 * baseline, (ours, baseline)
+
+
+def test_later_revisions_change_no_forecast(spark, small_folder, scratch_dir):
+    """Readings published after the last forecast time, made up as ten times the true ones."""
+    folder = os.path.join(scratch_dir, "tables")
+    for name in ("grid_fields", "landed_files", "gsp_locations"):
+        spark.read.parquet(f"{small_folder}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    readings = spark.read.parquet(f"{small_folder}/pv_readings.parquet")
+    late = readings.withColumn("generation_mw", F.col("generation_mw") * 10).withColumn("updated_gmt", F.lit("2031-01-01T00:00:00Z"))
+    readings.unionByName(late).write.parquet(f"{folder}/pv_readings.parquet")
+    before, after = (sorted(map(tuple, train_quantile_forecast(spark, f).collect())) for f in (small_folder, folder))
+    assert [r[:3] for r in before] == [r[:3] for r in after] and len(before) > 0
+    assert np.allclose([r[3] for r in before], [r[3] for r in after], rtol=1e-6, atol=1e-9)
+
+
+def test_values_are_those_known_at_the_time(spark):
+    schema = "gsp_id long, datetime_gmt timestamp_ntz, generation_mw double, capacity_mwp double, installedcapacity_mwp double, updated_gmt string"
+    at = lambda hour: dt.datetime(2024, 5, 1, hour)
+    rows = [(1, at(9), 5.0, 9.0, 9.0, "2024-05-01T10:00:00+01:00"), (1, at(9), 6.0, 9.0, 9.0, "2024-05-01 11:00:00"),
+            (1, at(9), 7.0, 9.0, 9.0, None), (1, at(9), None, 9.0, 9.0, "2024-05-01 11:00:00"), (2, at(9), 1.0, 9.0, 9.0, "soon")]
+    asked = spark.createDataFrame([(g, at(9), at(h)) for g in (1, 2) for h in (8, 9, 10, 11)], "gsp_id long, datetime_gmt timestamp_ntz, t0 timestamp_ntz")
+    found = known_at(asked, spark.createDataFrame(rows, schema)).collect()
+    assert sorted((r.gsp_id, r.t0.hour, r.generation_mw) for r in found) == [(1, 9, 5.0), (1, 10, 5.0), (1, 11, 6.0)]
