@@ -1,9 +1,15 @@
 """Near-duplicates by SimHash fingerprints, found through their Hamming balls.
 
-The index holds each fingerprint under itself and under every number that
-differs from it in one of its 64 bits.  Two fingerprints differ in at most two
-bits exactly when they meet under one such key.  As a key has at most 65
-fingerprints, linking the neighbours in its sorted list links them all without
+Multi-index hashing: a table for each 32-bit half holds every fingerprint under
+that half.  Of two fingerprints that differ in at most two bits, one half
+differs in at most one.  So each fingerprint looks up its own halves and those
+one bit away, and the whole distance to every match is checked.
+
+A half that very many fingerprints share would give too many matches.  The
+fingerprints that look up such a half are indexed by the other half as well:
+each under itself and under every number one bit away.  Two of them differ in at
+most two bits exactly when they meet there.  As such a key has at most 65
+fingerprints, linking neighbours in its sorted list links them all without
 forming every pair.
 """
 
@@ -12,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvcube.llm.components import components
@@ -43,14 +49,32 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * counts > n, bitorder="little").view("<i8")[0])
 
 
-def near_links(prints: DataFrame) -> DataFrame:
-    """Links ``(high, low)`` that connect all distinct ``fingerprint`` values at a distance of two bits or less."""
-    moves = F.array(F.lit(0).cast("long"), *[F.expr(f"shiftleft(1L, {bit})") for bit in range(64)])
-    keys = prints.select("fingerprint", F.explode(moves).alias("move")).select(
-        F.expr("fingerprint ^ move").alias("key"), "fingerprint")
+def _ball(column: str, bits: int) -> Column:
+    """The number in ``column`` and all that differ from it in one of its lowest ``bits`` bits."""
+    return F.explode(F.array(F.col(column), *[F.expr(f"{column} ^ shiftleft(1L, {bit})") for bit in range(bits)]))
+
+
+def _crowded_links(prints: DataFrame) -> DataFrame:
+    """Links between fingerprints at a distance of two bits or less, through keys of all 64 bits."""
+    keys = prints.select(_ball("fingerprint", 64).alias("key"), "fingerprint")
     before = F.lag("fingerprint").over(Window.partitionBy("key").orderBy("fingerprint"))
-    return (keys.select(F.col("fingerprint").alias("high"), before.alias("low")).where("low is not null")
-            .where("bit_count(high ^ low) <= 2").distinct())
+    return keys.select(F.col("fingerprint").alias("high"), before.alias("low")).where("low is not null")
+
+
+def near_links(prints: DataFrame, crowd: int = 64) -> DataFrame:
+    """Links ``(high, low)`` that connect all distinct ``fingerprint`` values at a distance of two bits or less.
+
+    Halves that more than ``crowd`` fingerprints share are split by the other half.
+    """
+    # Bit 32 tells the table of the upper halves from that of the lower ones.
+    halves = F.array(F.expr("fingerprint & 4294967295L"), F.expr("shiftrightunsigned(fingerprint, 32) | 4294967296L"))
+    table = prints.select("fingerprint", F.explode(halves).alias("half"))
+    lookups = table.select(F.col("fingerprint").alias("high"), _ball("half", 32).alias("half"))
+    crowded = saved(table.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("half"), "simhash-crowded")
+    matches = lookups.join(table.join(crowded, "half", "left_anti").withColumnRenamed("fingerprint", "low"), "half")
+    near = matches.where("high > low and bit_count(high ^ low) <= 2").select("high", "low")
+    split = lookups.join(crowded, "half", "left_semi").select(F.col("high").alias("fingerprint")).distinct()
+    return near.unionByName(_crowded_links(split)).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -1,8 +1,11 @@
 import hashlib
+import random
+
+import pytest
 
 from pvcube.llm.exact_dedup import exact_duplicates
 from pvcube.llm.packing import pack_documents
-from pvcube.llm.simhash import near_duplicates
+from pvcube.llm.simhash import near_duplicates, near_links
 from rows import SCHEMA, documents, made_up_texts
 
 
@@ -22,6 +25,27 @@ def test_near_fingerprints_are_linked(spark):
     assert [r.component_id for r in rows] == roots
 
 
+@pytest.mark.parametrize("crowd", [0, 3, 64])
+def test_links_are_whole_however_crowded_a_half_is(spark, crowd):
+    draw = random.Random(5)
+    flip = lambda p, n: p ^ sum(1 << b for b in draw.sample(range(64), n))
+    prints = {0, 2**64 - 1, 2**63}
+    for _ in range(12):
+        # Families that share a half, and neighbours at one to three bits.
+        first = draw.getrandbits(64)
+        prints |= {first} | {first >> 32 << 32 | draw.getrandbits(32) for _ in range(6)} | {flip(first, n) for n in (1, 2, 2, 3, 3)}
+    signed = sorted(p - (p >> 63 << 64) for p in prints)
+    near = {p: {q for q in signed if ((p ^ q) % 2**64).bit_count() <= 2} for p in signed}
+    links = near_links(spark.createDataFrame([(p,) for p in signed], "fingerprint long"), crowd).collect()
+    assert all(r.high > r.low and r.low in near[r.high] for r in links)
+    roots, linked = ({p: p for p in signed} for _ in range(2))
+    for _ in signed:
+        roots = {p: min(roots[q] for q in near[p]) for p in signed}
+        for r in links:
+            linked[r.high] = linked[r.low] = min(linked[r.high], linked[r.low])
+    assert linked == roots
+
+
 def test_packs_have_no_gaps(spark):
     rows = pack_documents(documents(spark, made_up_texts(60)), room=128, with_ids=False).collect()
     ends, starts = {}, {}
