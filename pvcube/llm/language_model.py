@@ -1,10 +1,11 @@
 """Log-probabilities of whole texts by causal self-attention over subword ids.
 
 Corpus counts come from every training document: word counts for the plain
-score, subword counts for the model.  The attention model predicts which of some
-equally frequent groups of subwords comes next; inside a group, subwords share
-the probability by their corpus counts.  This keeps a step small while the whole
-vocabulary is scored.
+score, subword counts for the model.  The attention model predicts from the
+context which of some equally frequent groups of subwords comes next, and then
+which part of that group.  A frequent subword is a part of its own; rare ones in
+the same part share its probability by their corpus counts.  This keeps a step
+small while the whole vocabulary is scored.
 
 Every subword of every training document is learned from.  In each pass, each
 task fits a copy of the model in numpy on the texts of its partition, and the
@@ -30,7 +31,7 @@ from pvcube.llm.subwords import encoder
 from pvcube.llm.tables import doc_id_of, doc_key, map_partitions, saved, slices, text_bytes
 
 WINDOW, OVERLAP = 32, 16
-SIZE, GROUPS = 16, 64
+SIZE, GROUPS, PARTS = 32, 64, 64
 #: Windows scored in one product, and distinct words counted before they are handed on.
 BATCH, MOST_WORDS = 1024, 300_000
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, "f4"), 1)
@@ -39,6 +40,19 @@ FLOOR = 0.1
 SHUFFLED, TASK_SUBWORDS = 16_384, 2_000_000
 
 
+def _by_group(groups: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that brings equal groups together, and each group's slice of it."""
+    order = np.argsort(groups, kind="stable")
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS)).tolist()
+    return order, [(g, slice(a, b)) for g, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
+
+
+def _softmax(z: np.ndarray) -> np.ndarray:
+    np.exp(z, out=z)
+    z /= z.sum(-1, keepdims=True)
+    return z
+
+
 class AttentionModel:
     """One causal attention head with relative positions over subword embeddings."""
 
@@ -46,22 +60,29 @@ class AttentionModel:
         draws = np.random.default_rng(seed)
         shares = (counts + FLOOR) / (counts + FLOOR).sum()
         order = np.argsort(-shares, kind="stable")
-        self.group = np.empty(len(counts), np.int64)
-        self.group[order] = np.minimum((np.cumsum(shares[order]) - shares[order] / 2) * GROUPS, GROUPS - 1).astype(np.int64)
+        self.group, self.part = np.empty((2, len(counts)), np.int64)
+        # Middles of the subwords' shares, as places among all parts of all groups.
+        middles = (np.cumsum(shares[order]) - shares[order] / 2) * GROUPS
+        self.group[order] = np.minimum(middles, GROUPS - 1).astype(np.int64)
         in_group = np.bincount(self.group, shares, GROUPS)
-        #: Natural logarithm of each subword's probability inside its group.
-        self.within = np.log(shares / in_group[self.group])
+        before = np.cumsum(in_group) - in_group
+        inside = (middles / GROUPS - before[self.group[order]]) / in_group[self.group[order]]
+        self.part[order] = np.clip(inside * PARTS, 0, PARTS - 1).astype(np.int64)
+        in_part = np.bincount(self.group * PARTS + self.part, shares, GROUPS * PARTS).reshape(GROUPS, PARTS)
+        #: Natural logarithm of each subword's probability inside its part.
+        self.within = np.log(shares / in_part[self.group, self.part])
         weights = lambda *shape: draws.normal(0, shape[0] ** -0.5, shape).astype("f4")
         self.weights = {
             "words": draws.normal(0, 0.5, (len(counts), SIZE)).astype("f4"), "query": weights(SIZE, SIZE), "key": weights(SIZE, SIZE),
             "value": weights(SIZE, SIZE), "own": weights(SIZE, SIZE), "distance": np.zeros(WINDOW, "f4"),
-            "out": weights(SIZE, GROUPS), "bias": np.log(np.maximum(in_group, 1e-9)).astype("f4")}
+            "out": weights(SIZE, GROUPS), "bias": np.log(np.maximum(in_group, 1e-9)).astype("f4"),
+            "inner": np.zeros((GROUPS, SIZE, PARTS), "f4"), "inner_bias": np.log(np.maximum(in_part, 1e-9)).astype("f4")}
 
     def fit(self, windows: np.ndarray, passes: int = 2, **settings) -> list[float]:
         """Several passes over ``windows``; see :meth:`fit_chunks`."""
         return self.fit_chunks((windows for _ in range(passes)), **settings)
 
-    def fit_chunks(self, chunks: Iterable[np.ndarray], batch: int = 32, rate: float = 0.01, seed: int = 4) -> list[float]:
+    def fit_chunks(self, chunks: Iterable[np.ndarray], batch: int = 128, rate: float = 0.02, seed: int = 4) -> list[float]:
         """Adam over arrays of windows as :func:`training_windows` makes them; returns the loss of each step."""
         draws, w, losses, step = np.random.default_rng(seed), self.weights, [], 0
         first = {k: np.zeros_like(v) for k, v in w.items()}
@@ -71,31 +92,43 @@ class AttentionModel:
             for rows in np.array_split(draws.permutation(len(windows)), max(1, len(windows) // batch)):
                 ids, goals = windows[rows, :-1], windows[rows, 1:].ravel()
                 ids, real = np.where(ids < 0, END_ID, ids).ravel(), goals >= 0
-                share, at = (real / real.sum()).astype("f4"), (np.arange(len(ids)), self.group[goals])
+                share, every = (real / real.sum()).astype("f4"), np.arange(len(ids))
+                group, part = self.group[goals], self.part[goals]
                 x, joined = w["words"][ids], np.concatenate([w[name] for name in parts], axis=1)
                 answers = (x @ joined).reshape(-1, WINDOW, 4 * SIZE)
-                q, k, v, own = (answers[..., i * SIZE : (i + 1) * SIZE] for i in range(4))
+                q, k, v, direct = (answers[..., i * SIZE : (i + 1) * SIZE] for i in range(4))
                 a = q @ k.transpose(0, 2, 1)
                 a *= np.float32(SIZE**-0.5)
                 a += w["distance"][back] + MASK
                 # Scores are small numbers or masked, so their exponentials need no shift.
                 np.exp(np.minimum(a, 60, out=a), out=a)
                 a /= a.sum(-1, keepdims=True)
-                h = np.tanh(a @ v + own).reshape(-1, SIZE)
+                h = np.tanh(a @ v + direct).reshape(-1, SIZE)
                 p = h @ w["out"]
                 p += w["bias"]
-                np.exp(p, out=p)
-                p /= p.sum(-1, keepdims=True)
-                losses.append(float(-(np.log(p[at] + 1e-12) * share).sum()))
-
-                p[at] -= 1
+                p = _softmax(p)
+                order, spans = _by_group(group)
+                sorted_h, r = h[order], w["inner_bias"][group[order]]
+                for g, own in spans:
+                    r[own] += sorted_h[own] @ w["inner"][g]
+                r = _softmax(r)
+                losses.append(float(-(np.log(p[every, group] + 1e-12) * share).sum() - (np.log(r[every, part[order]] + 1e-12) * share[order]).sum()))
+
+                p[every, group] -= 1
                 p *= share[:, None]
-                dh = ((p @ w["out"].T) * (1 - h * h)).reshape(-1, WINDOW, SIZE)
+                r[every, part[order]] -= 1
+                r *= share[order, None]
+                inner, inner_bias, back_h = np.zeros_like(w["inner"]), np.zeros_like(w["inner_bias"]), np.empty_like(h)
+                for g, own in spans:
+                    inner[g], inner_bias[g] = sorted_h[own].T @ r[own], r[own].sum(0)
+                    back_h[order[own]] = r[own] @ w["inner"][g].T
+                back_h += p @ w["out"].T
+                dh = (back_h * (1 - h * h)).reshape(-1, WINDOW, SIZE)
                 ds = dh @ v.transpose(0, 2, 1)
                 ds -= np.einsum("bij,bij->bi", ds, a)[..., None]
                 ds *= a
                 slope = np.concatenate([ds @ k * np.float32(SIZE**-0.5), ds.transpose(0, 2, 1) @ q * np.float32(SIZE**-0.5), a.transpose(0, 2, 1) @ dh, dh], axis=-1).reshape(-1, 4 * SIZE)
-                slopes = {"out": h.T @ p, "bias": p.sum(0), "distance": np.bincount(back.ravel(), ds.sum(0).ravel(), WINDOW).astype("f4"),
+                slopes = {"out": h.T @ p, "bias": p.sum(0), "inner": inner, "inner_bias": inner_bias, "distance": np.bincount(back.ravel(), ds.sum(0).ravel(), WINDOW).astype("f4"),
                           **dict(zip(parts, np.split(x.T @ slope, 4, axis=1)))}
                 order = np.argsort(ids, kind="stable")
                 starts = np.flatnonzero(np.diff(ids[order], prepend=-1))
@@ -114,7 +147,7 @@ class AttentionScorer:
 
     def __init__(self, model: AttentionModel):
         w = model.weights
-        self.model, self.out, self.bias = model, w["out"], w["bias"]
+        self.model, self.out, self.bias, self.inner, self.inner_bias = model, w["out"], w["bias"], w["inner"], w["inner_bias"]
         self.query = w["words"] @ w["query"] * np.float32(SIZE**-0.5)
         self.key, self.value, self.own = (w["words"] @ w[name] for name in ("key", "value", "own"))
         back = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW)).clip(0)
@@ -129,10 +162,18 @@ class AttentionScorer:
         h = a @ self.value[ids]
         h /= a.sum(-1, keepdims=True)
         h += self.own[ids]
-        z = np.tanh(h, out=h).reshape(-1, SIZE) @ self.out
+        h = np.tanh(h, out=h).reshape(-1, SIZE)
+        group, part = self.model.group[goals.ravel()], self.model.part[goals.ravel()]
+        z = h @ self.out
         z += self.bias
-        right = z[np.arange(len(z)), self.model.group[goals.ravel()]]
-        return (right - np.log(np.exp(z, out=z).sum(-1))).reshape(goals.shape) + self.model.within[goals]
+        found = z[np.arange(len(z)), group] - np.log(np.exp(z, out=z).sum(-1))
+        order, spans = _by_group(group)
+        for g, own in spans:
+            at = order[own]
+            z = h[at] @ self.inner[g]
+            z += self.inner_bias[g]
+            found[at] += z[np.arange(len(z)), part[at]] - np.log(np.exp(z, out=z).sum(-1))
+        return found.reshape(goals.shape) + self.model.within[goals]
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log10-probability of each id array, every id after those before it and the first after an end id."""

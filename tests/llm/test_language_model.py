@@ -20,15 +20,18 @@ def plain_score(model, ids):
         x = w["words"][before[start : i + 1]]
         a = (x[-1] @ w["query"]) @ (x @ w["key"]).T / SIZE**0.5 + w["distance"][np.arange(len(x))[::-1]]
         a = np.exp(a) / np.exp(a).sum()
-        z = np.tanh(a @ (x @ w["value"]) + x[-1] @ w["own"]) @ w["out"] + w["bias"]
-        total += z[model.group[goal]] - np.log(np.exp(z).sum()) + model.within[goal]
+        h, group = np.tanh(a @ (x @ w["value"]) + x[-1] @ w["own"]), model.group[goal]
+        for z, right in ((h @ w["out"] + w["bias"], group), (h @ w["inner"][group] + w["inner_bias"][group], model.part[goal])):
+            total += z[right] - np.log(np.exp(z).sum())
+        total += model.within[goal]
     return total / math.log(10)
 
 
 def test_windows_score_each_id_once():
     draws = np.random.default_rng(0)
     model = AttentionModel(draws.integers(0, 50, 300).astype(float))
-    model.weights["distance"] = draws.normal(0, 1, WINDOW).astype("f4")
+    for name in ("distance", "inner"):
+        model.weights[name] = draws.normal(0, 1, model.weights[name].shape).astype("f4")
     texts = [draws.integers(0, 300, n) for n in (1, 0, WINDOW - 1, WINDOW, WINDOW + 1, 333)]
     assert AttentionScorer(model).score(texts) == pytest.approx([plain_score(model, t.tolist()) if len(t) else 0 for t in texts], rel=1e-4)
 
