@@ -28,6 +28,7 @@ def folder(spark, scratch_dir):
 
 JOBS = [
     "wide_global_cube",
+    "stack_channels",
 ]
 
 
