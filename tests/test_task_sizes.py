@@ -43,3 +43,9 @@ def test_cells_are_whole_whatever_the_task_size(folder, spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
     out = cube.wide_global_cube(spark, folder)
     assert out.count() == out.where("t = 1.5").count() == 6 * 400
+
+
+def test_empty_lines_are_found_in_cells_prepared_once(folder, spark):
+    out = cube.drop_empty_lines(spark, folder)
+    assert out.count() == 6 * 400
+    assert "hashpartitioning(file_id" not in out._jdf.queryExecution().toString()
