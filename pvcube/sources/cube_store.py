@@ -35,7 +35,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvcube.operators.joins import broadcast_bounded
+from pvcube.operators.joins import broadcast_bounded, spread
 from pvcube.session import scratch_folder
 
 # The chunk tasks run this module's functions on executors, which need not
@@ -117,7 +117,8 @@ def write_cube(cells: DataFrame, path: str, chunks: dict[str, int] | None = None
     root = _local(path.rstrip("/"))
     if os.path.exists(os.path.join(root, ".zmetadata")):
         raise FileExistsError(f"a store already exists at {path}")
-    values = _axis_values(axes_from if axes_from is not None else cells)
+    source = axes_from if axes_from is not None else cells
+    values = _axis_values(source)
     sizes = {a: len(values[a]) for a in AXES}
     lengths = _chunk_lengths(sizes, chunks)
     keyed = cells.select("channel", *AXES, "value")
@@ -143,7 +144,8 @@ def write_cube(cells: DataFrame, path: str, chunks: dict[str, int] | None = None
         _write_bytes(os.path.join(root, channel, key), data)
         return pd.DataFrame({"channel": [channel], "chunk_key": [key], "n_values": [len(pdf)], "n_bytes": [len(data)]})
 
-    report = keyed.groupBy("channel", *chunk_cols).applyInPandas(write_chunk, CHUNK_REPORT)
+    dealt = spread(keyed, ["channel", *chunk_cols], source.count())
+    report = dealt.groupBy("channel", *chunk_cols).applyInPandas(write_chunk, CHUNK_REPORT)
     report_path = os.path.join(scratch_folder(spark, "cube-chunks"), "report")
     report.write.parquet(report_path)
     report = spark.read.parquet(report_path)
