@@ -29,6 +29,7 @@ def folder(spark, scratch_dir):
 JOBS = [
     "wide_global_cube",
     "stack_channels",
+    "fill_missing",
 ]
 
 
