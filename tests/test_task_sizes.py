@@ -30,6 +30,7 @@ JOBS = [
     "wide_global_cube",
     "stack_channels",
     "fill_missing",
+    "restructure_dataset",
 ]
 
 
