@@ -31,6 +31,7 @@ JOBS = [
     "stack_channels",
     "fill_missing",
     "restructure_dataset",
+    "fit_channel_stats",
 ]
 
 
