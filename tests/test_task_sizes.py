@@ -32,6 +32,7 @@ JOBS = [
     "fill_missing",
     "restructure_dataset",
     "fit_channel_stats",
+    "quality_report",
 ]
 
 
