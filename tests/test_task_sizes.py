@@ -33,6 +33,7 @@ JOBS = [
     "restructure_dataset",
     "fit_channel_stats",
     "quality_report",
+    "harmonise_channels",
 ]
 
 
