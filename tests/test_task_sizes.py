@@ -34,6 +34,7 @@ JOBS = [
     "fit_channel_stats",
     "quality_report",
     "harmonise_channels",
+    "interpolate_time",
 ]
 
 
