@@ -35,6 +35,7 @@ JOBS = [
     "quality_report",
     "harmonise_channels",
     "interpolate_time",
+    "override_deliveries",
 ]
 
 
