@@ -36,6 +36,7 @@ JOBS = [
     "harmonise_channels",
     "interpolate_time",
     "override_deliveries",
+    "area_mean",
 ]
 
 
