@@ -37,6 +37,7 @@ JOBS = [
     "interpolate_time",
     "override_deliveries",
     "area_mean",
+    "normalise_channels",
 ]
 
 
