@@ -69,3 +69,5 @@ def test_values_are_those_known_at_the_time(spark):
     asked = spark.createDataFrame([(g, at(9), at(h)) for g in (1, 2) for h in (8, 9, 10, 11)], "gsp_id long, datetime_gmt timestamp_ntz, t0 timestamp_ntz")
     found = known_at(asked, spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.gsp_id, r.t0.hour, r.generation_mw) for r in found) == [(1, 9, 5.0), (1, 10, 5.0), (1, 11, 6.0)]
+    # Revisions are gathered per period, so requests are not sorted to choose among them.
+    assert "SortAggregate" not in known_at(asked, spark.createDataFrame(rows, schema))._jdf.queryExecution().executedPlan().toString()
