@@ -23,7 +23,8 @@ def publish_finished(grid: DataFrame, landed: DataFrame, log: DataFrame, root: s
     done = log.where(F.col("status") == "ok").select("file_id").distinct()
     finished = grid.join(done, "file_id", "left_semi")
     chosen = first_deliveries(finished, landed.join(done, "file_id", "left_semi"))
-    arc.write_runs(rows_of_files(grid, chosen).withColumn("value", F.col("value").cast("double")), root)
+    rows = grid.count()
+    arc.write_runs(rows_of_files(grid, chosen, rows=rows).withColumn("value", F.col("value").cast("double")), root, rows)
 
 
 def load_range(spark: SparkSession, root: str, provider: str | None = None, first_day: _dt.date | None = None,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pvcube.operators import joins
-from pvcube.plans import cube
+from pvcube.plans import cube, published
 
 
 @pytest.fixture()
@@ -58,3 +58,30 @@ def test_empty_lines_are_found_in_cells_prepared_once(folder, spark):
     out = cube.drop_empty_lines(spark, folder)
     assert out.count() == 6 * 400
     assert "hashpartitioning(file_id" not in out._jdf.queryExecution().toString()
+
+
+@pytest.fixture()
+def one_run(folder, spark, scratch_dir):
+    """The same fields as lead times of a single run, all ingested."""
+    target = f"{scratch_dir}/one-run"
+    grid = spark.read.parquet(f"{folder}/grid_fields.parquet")
+    grid.withColumn("step_minutes", (F.col("file_id") * 180).cast("int")).withColumn(
+        "init_time", F.expr("timestamp_ntz'2024-01-01 00:00:00'")).write.parquet(f"{target}/grid_fields.parquet")
+    path = F.format_string("gfs-global-0p25/tile-00/20240101T0000Z/20240101T0000Z-PT%04dH00M-t.nc", F.col("file_id") * 3)
+    spark.read.parquet(f"{folder}/landed_files.parquet").withColumn("path", path).write.parquet(f"{target}/landed_files.parquet")
+    spark.range(6).select("id", F.col("id").alias("file_id"), F.lit("ok").alias("status")).write.parquet(f"{target}/ingest_log.parquet")
+    return target
+
+
+def rows_per_file(spark, root):
+    files = spark.read.parquet(f"{root}/cells").groupBy(F.input_file_name()).count().collect()
+    return [r["count"] for r in files]
+
+
+@pytest.mark.parametrize("most, files", [(400, 12), (500_000, 1)])
+def test_a_large_published_run_is_sorted_in_many_tasks(one_run, spark, scratch_dir, monkeypatch, most, files):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", most)
+    tables = [spark.read.parquet(f"{one_run}/{name}.parquet") for name in ("grid_fields", "landed_files", "ingest_log")]
+    published.publish_finished(*tables, f"{scratch_dir}/published")
+    found = rows_per_file(spark, f"{scratch_dir}/published")
+    assert (len(found), sum(found)) == (files, 6 * 400) and max(found) <= max(most, 6 * 400 // files)
