@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pvcube.operators import joins
-from pvcube.plans import cube, published
+from pvcube.plans import archive, cube, published
 
 
 @pytest.fixture()
@@ -85,3 +85,11 @@ def test_a_large_published_run_is_sorted_in_many_tasks(one_run, spark, scratch_d
     published.publish_finished(*tables, f"{scratch_dir}/published")
     found = rows_per_file(spark, f"{scratch_dir}/published")
     assert (len(found), sum(found)) == (files, 6 * 400) and max(found) <= max(most, 6 * 400 // files)
+
+
+def test_a_large_archived_run_is_sorted_in_many_tasks(one_run, spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 400)
+    report = archive.archive_runs(spark, one_run, overwrite=True, archive_root=f"{scratch_dir}/archive").first()
+    assert (report.n_files, report.n_steps, report.n_values) == (6, 6, 6 * 400)
+    found = rows_per_file(spark, f"{scratch_dir}/archive")
+    assert (len(found), sum(found)) == (12, 6 * 400) and max(found) <= 400
