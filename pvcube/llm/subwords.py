@@ -16,12 +16,13 @@ from __future__ import annotations
 import codecs
 import functools
 import struct
+import unicodedata
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Units remembered per worker; beyond it the memory is emptied and filled again.
-REMEMBERED = 250_000
+#: Units remembered per worker; at half of it, those not met since the last time are forgotten.
+REMEMBERED = 350_000
 MARKS = ".,;:!?*#$%&"
 #: The characters that stand for the bytes 0 to 255 of a text in byte-level vocabularies.
 _UNPRINTED = [*range(33), *range(127, 161), 173]
@@ -33,6 +34,7 @@ class SubwordEncoder(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.size = self.tokenizer.get_vocab_size()
         self.spaced = self.encode_whole(" a") != self.encode_whole("a")
@@ -48,13 +50,19 @@ class SubwordEncoder(dict):
     def encode_letters(self, word: str) -> bytes:
         """Ids of a word of letters alone, perhaps with a space before it."""
         if self.normalizer:
-            word = word.lower() if self.lowers and word.isascii() else self.normalizer.normalize_str(word)
+            if self.lowers and word.isascii():
+                word = word.lower()
+            elif not (self.lowers and word.islower() and unicodedata.is_normalized("NFC", word)):
+                word = self.normalizer.normalize_str(word)
             if not word.isalpha():
                 return self.encode_whole(word)
         ids = [token.id for token in self.merge(codecs.charmap_decode(word.encode(), "strict", BYTE_SIGNS)[0])]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, unit: str) -> bytes:
+        if unit in self.earlier:
+            self[unit] = ids = self.earlier.pop(unit)
+            return ids
         if self.direct and (unit[1:] if unit[:1] == " " else unit).isalpha():
             self[unit] = ids = self.encode_letters(unit)
             return ids
@@ -65,7 +73,10 @@ class SubwordEncoder(dict):
         stem = unit.rstrip(MARKS)
         if len(stem) < len(unit) and stem[-1:].lower().isalpha():
             # Letters and the marks behind them are separate pieces, unless lower-casing adds an accent as in a dotted capital I.
-            ids = self[stem] + self[unit[len(stem):]]
+            new, ids = stem not in self and stem not in self.earlier, self[stem] + self[unit[len(stem):]]
+            if new:
+                # Most words are met once, and take one place then instead of two.
+                return ids
         else:
             ids = self.encode_whole(unit)
         self[unit] = ids
@@ -73,7 +84,8 @@ class SubwordEncoder(dict):
 
     def ids(self, text: str) -> bytes:
         """Ids of a whole text."""
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED // 2:
+            self.earlier = dict(self)
             self.clear()
         if not self.spaced:
             return b"".join(map(self.__getitem__, text.split(" ")))

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from pvcube.llm import subwords
 from pvcube.llm.packing import default_vocabulary
 from pvcube.llm.subwords import SubwordEncoder
 
@@ -34,3 +35,15 @@ def test_new_words_skip_the_search_for_pieces(coder):
     coder.encode_whole = lambda unit: calls.append(unit) or whole(unit)
     assert coder.ids(text) == want
     assert not [unit for unit in calls if unit.strip().isalpha() or "thonening" in unit or "erhendon" in unit or "étreaux" in unit]
+
+
+def test_words_in_use_are_not_forgotten(coder, monkeypatch):
+    monkeypatch.setattr(subwords, "REMEMBERED", 40)
+    letters, calls = coder.encode_letters, []
+    coder.encode_letters = lambda word: calls.append(word.strip()) or letters(word)
+    for i in range(500):
+        # Made-up words, new in each text but for one.
+        text = f"x often {chr(0x4E00 + i)}word, {chr(0x4E00 + i)}other."
+        assert coder.ids(text) == coder.encode_whole(text)
+        assert len(coder) + len(coder.earlier) < 60
+    assert calls.count("often") == 1
